@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paddock.functions.dates import parse_mixed_date, whole_years_between
 from paddock.operators.lookup import add_lookup
 from paddock.plans import gold, silver
+from paddock.plans.entities import NATIONALITY_REGIONS
 
 
 def _current(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -374,3 +375,201 @@ def head_to_head_of(results: DataFrame) -> DataFrame:
 def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of teammates in a season, how often each finished ahead of the other."""
     return head_to_head_of(_current(spark, tables_dir, "results"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# Independent statements of what each job returns, over the landing tables
+# registered as views under their names.  Where a key's greatest batch holds
+# rows that differ, the jobs keep the row that is greatest column by column
+# (NULL lowest); the SQL below ranks the same way.
+
+CURRENT_CTES_SQL = """
+cur_results AS (
+  SELECT date AS race_date, raceName AS race_name_raw, round, season, constructorId AS constructor_id,
+         driverId AS driver_id, grid AS grid_position, laps AS completed_laps, number AS car_number, points,
+         position AS final_position, positionText AS final_position_text, status, batch_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY season, round, constructorId, driverId
+          ORDER BY batch_id DESC, date DESC NULLS LAST, raceName DESC NULLS LAST, grid DESC NULLS LAST,
+                   laps DESC NULLS LAST, number DESC NULLS LAST, points DESC NULLS LAST, position DESC NULLS LAST,
+                   positionText DESC NULLS LAST, status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM result_feed
+        WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL)
+  WHERE rn = 1),
+cur_sprints AS (
+  SELECT round, season, constructorId AS constructor_id, driverId AS driver_id, points,
+         position AS final_position
+  FROM (SELECT *, row_number() OVER (PARTITION BY season, round, constructorId, driverId
+          ORDER BY batch_id DESC, date DESC NULLS LAST, raceName DESC NULLS LAST, grid DESC NULLS LAST,
+                   laps DESC NULLS LAST, number DESC NULLS LAST, points DESC NULLS LAST, position DESC NULLS LAST,
+                   positionText DESC NULLS LAST, status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM sprint_feed
+        WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL)
+  WHERE rn = 1),
+cur_drivers AS (
+  SELECT driverId AS driver_id, dateOfBirth AS date_of_birth, nationality
+  FROM (SELECT *, row_number() OVER (PARTITION BY driverId
+          ORDER BY batch_id DESC, dateOfBirth DESC NULLS LAST, nationality DESC NULLS LAST,
+                   source_file DESC NULLS LAST, concat_ws(' ', name.givenName, name.familyName) DESC NULLS LAST) AS rn
+        FROM driver_feed WHERE driverId IS NOT NULL)
+  WHERE rn = 1),
+cur_races AS (
+  SELECT season, round, circuitId AS circuit_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY season, round
+          ORDER BY batch_id DESC, raceName DESC NULLS LAST, date DESC NULLS LAST, circuitId DESC NULLS LAST,
+                   source_file DESC NULLS LAST) AS rn
+        FROM race_feed WHERE season IS NOT NULL AND round IS NOT NULL)
+  WHERE rn = 1),
+cur_circuits AS (
+  SELECT circuitId AS circuit_id, circuitName AS circuit_name_raw, country
+  FROM (SELECT *, row_number() OVER (PARTITION BY circuitId
+          ORDER BY batch_id DESC, circuitName DESC NULLS LAST, lat DESC NULLS LAST, long DESC NULLS LAST,
+                   locality DESC NULLS LAST, country DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM circuit_feed WHERE circuitId IS NOT NULL)
+  WHERE rn = 1),
+both_sessions AS (
+  SELECT season, round, constructor_id, driver_id, points, final_position, TRUE AS race FROM cur_results
+  UNION ALL
+  SELECT season, round, constructor_id, driver_id, points, final_position, FALSE AS race FROM cur_sprints)
+"""
+
+# Spark's initcap rule in DuckDB: lower-case, then upper-case the first letter after each space.
+TITLE_CASE_SQL = "array_to_string(list_transform(string_split(lower({v}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"
+
+DRIVER_CAREER_SUMMARY_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT driver_id, min(season) AS first_season, max(season) AS last_season, count(*) AS starts,
+       count(*) FILTER (WHERE final_position = 1) AS wins,
+       count(*) FILTER (WHERE final_position BETWEEN 1 AND 3) AS podiums,
+       sum(CAST(points AS DOUBLE)) AS points,
+       count(*) FILTER (WHERE final_position IS NULL) AS not_classified
+FROM cur_results GROUP BY driver_id"""
+
+FIRST_WIN_PER_DRIVER_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT driver_id, season, round, race_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY race_date, season, round) AS k
+  FROM cur_results WHERE final_position = 1 AND race_date IS NOT NULL) WHERE k = 1"""
+
+POLE_CONVERSION_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, count(*) FILTER (WHERE grid_position = 1) AS poles,
+       count(*) FILTER (WHERE grid_position = 1 AND final_position = 1) AS pole_wins,
+       CASE WHEN count(*) FILTER (WHERE grid_position = 1) > 0
+            THEN (count(*) FILTER (WHERE grid_position = 1 AND final_position = 1))::DOUBLE
+                 / count(*) FILTER (WHERE grid_position = 1) END AS rate
+FROM cur_results WHERE season IS NOT NULL GROUP BY season"""
+
+POINTS_PERCENTILES_BY_SEASON_SQL = f"""WITH {CURRENT_CTES_SQL},
+ranked AS (
+  SELECT season, points, row_number() OVER (PARTITION BY season ORDER BY points) AS k,
+         count(*) OVER (PARTITION BY season) AS n
+  FROM cur_results WHERE season IS NOT NULL AND points IS NOT NULL)
+SELECT season, max(n) AS rows,
+       min(points) FILTER (WHERE 2 * k >= n) AS p50,
+       min(points) FILTER (WHERE 10 * k >= 9 * n) AS p90
+FROM ranked GROUP BY season"""
+
+RACE_WINNERS_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, round, driver_id, constructor_id, points, {TITLE_CASE_SQL.format(v="race_name_raw")} AS race_name
+FROM cur_results WHERE final_position = 1"""
+
+GRID_TO_FINISH_GAIN_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, driver_id, count(*) AS finishes, avg(grid_position - final_position) AS avg_gain,
+       max(grid_position - final_position)::INTEGER AS best_gain
+FROM cur_results WHERE grid_position > 0 AND final_position IS NOT NULL GROUP BY season, driver_id"""
+
+DNF_RATE_BY_CONSTRUCTOR_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, constructor_id, count(*) AS entries,
+       count(*) FILTER (WHERE final_position IS NULL) AS not_classified,
+       (count(*) FILTER (WHERE final_position IS NULL))::DOUBLE / count(*) AS rate
+FROM cur_results WHERE season IS NOT NULL GROUP BY season, constructor_id"""
+
+STATUS_BREAKDOWN_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, status, count(*) AS rows FROM cur_results WHERE season IS NOT NULL GROUP BY season, status"""
+
+DRIVERS_PER_CONSTRUCTOR_SEASON_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, constructor_id, count(DISTINCT driver_id) AS drivers, count(*) AS entries
+FROM both_sessions WHERE season IS NOT NULL GROUP BY season, constructor_id"""
+
+_STANDINGS_SQL = """WITH {ctes},
+per AS (
+  SELECT season, {who}, coalesce(sum(CAST(points AS DOUBLE)), 0) AS points,
+         count(*) FILTER (WHERE race AND final_position = 1) AS wins,
+         count(DISTINCT CASE WHEN race THEN round END) AS starts
+  FROM both_sessions WHERE season IS NOT NULL GROUP BY season, {who})
+SELECT season, {who}, points, wins, starts,
+       (rank() OVER (PARTITION BY season ORDER BY points DESC))::INTEGER AS rank
+FROM per"""
+
+DRIVER_STANDINGS_SQL = _STANDINGS_SQL.format(ctes=CURRENT_CTES_SQL, who="driver_id")
+CONSTRUCTOR_STANDINGS_SQL = _STANDINGS_SQL.format(ctes=CURRENT_CTES_SQL, who="constructor_id")
+TOP_DRIVERS_BY_POINTS_SQL = f"SELECT season, driver_id, points, rank FROM ({DRIVER_STANDINGS_SQL}) WHERE rank <= 10"
+
+POINTS_BY_SESSION_TYPE_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT season, CASE WHEN race THEN 'RACE' ELSE 'SPRINT' END AS session_type, count(*) AS entries,
+       sum(CAST(points AS DOUBLE)) AS points, count(*) FILTER (WHERE points > 0) AS scorers
+FROM both_sessions WHERE season IS NOT NULL GROUP BY ALL"""
+
+WINS_BY_NATIONALITY_REGION_SQL = """WITH {ctes},
+regions AS (SELECT * FROM (VALUES {pairs}) AS t(nationality, region))
+SELECT r.region AS nationality_region, count(*) AS wins, count(DISTINCT w.driver_id) AS winning_drivers
+FROM cur_results w LEFT JOIN cur_drivers d ON w.driver_id = d.driver_id
+LEFT JOIN regions r ON {title} = r.nationality
+WHERE w.final_position = 1 GROUP BY r.region"""
+
+PODIUMS_BY_COUNTRY_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT c.country, count(DISTINCT (r.season, r.round)) AS races,
+       count(*) FILTER (WHERE r.final_position BETWEEN 1 AND 3) AS podium_rows
+FROM cur_results r JOIN cur_races ra ON r.season = ra.season AND r.round = ra.round
+JOIN cur_circuits c ON ra.circuit_id = c.circuit_id GROUP BY c.country"""
+
+CIRCUIT_USAGE_SQL = f"""WITH {CURRENT_CTES_SQL}
+SELECT c.circuit_id, {TITLE_CASE_SQL.format(v="c.circuit_name_raw")} AS circuit_name,
+       count(DISTINCT (ra.season, ra.round)) AS races, min(ra.season) AS first_season, max(ra.season) AS last_season
+FROM cur_races ra JOIN cur_circuits c ON ra.circuit_id = c.circuit_id GROUP BY ALL"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""WITH {CURRENT_CTES_SQL},
+r AS (SELECT season, round, constructor_id, driver_id, final_position FROM cur_results WHERE final_position IS NOT NULL)
+SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS races,
+       count(*) FILTER (WHERE a.final_position < b.final_position) AS a_ahead,
+       count(*) FILTER (WHERE b.final_position < a.final_position) AS b_ahead
+FROM r a JOIN r b ON a.season = b.season AND a.round = b.round AND a.constructor_id = b.constructor_id
+ AND a.driver_id < b.driver_id
+GROUP BY a.season, a.constructor_id, a.driver_id, b.driver_id"""
+
+PODIUM_STREAKS_SQL = f"""WITH {CURRENT_CTES_SQL},
+o AS (SELECT driver_id, coalesce(final_position BETWEEN 1 AND 3, FALSE) AS podium,
+             sum(CASE WHEN coalesce(final_position BETWEEN 1 AND 3, FALSE) THEN 0 ELSE 1 END)
+               OVER (PARTITION BY driver_id ORDER BY race_date, season, round, constructor_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+      FROM cur_results WHERE race_date IS NOT NULL),
+runs AS (SELECT driver_id, grp, count(*) AS run FROM o WHERE podium GROUP BY driver_id, grp)
+SELECT driver_id, sum(run)::BIGINT AS podiums, max(run)::INTEGER AS longest_streak FROM runs GROUP BY driver_id"""
+
+CUMULATIVE_POINTS_SQL = f"""WITH {CURRENT_CTES_SQL},
+per AS (SELECT season, driver_id, round, min(race_date) AS race_date, sum(CAST(points AS DOUBLE)) AS race_points
+        FROM cur_results WHERE season IS NOT NULL AND race_date IS NOT NULL GROUP BY season, driver_id, round)
+SELECT season, driver_id, round, race_date, race_points,
+       sum(race_points) OVER (PARTITION BY season, driver_id ORDER BY race_date, round
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_points
+FROM per"""
+
+DRIVER_AGE_AT_DEBUT_SQL = f"""WITH {CURRENT_CTES_SQL},
+debut AS (SELECT driver_id, min(race_date) AS debut_date FROM cur_results WHERE race_date IS NOT NULL GROUP BY driver_id),
+born AS (SELECT driver_id,
+           CASE WHEN regexp_full_match(date_of_birth, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(date_of_birth, '%Y-%m-%d')::DATE
+                WHEN regexp_full_match(date_of_birth, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime(date_of_birth, '%d/%m/%Y')::DATE
+           END AS birth_date
+         FROM cur_drivers)
+SELECT b.driver_id, b.birth_date, d.debut_date,
+       (year(d.debut_date) - year(b.birth_date)
+        - CASE WHEN month(d.debut_date) < month(b.birth_date)
+                 OR (month(d.debut_date) = month(b.birth_date) AND day(d.debut_date) < day(b.birth_date))
+               THEN 1 ELSE 0 END)::INTEGER AS age_years
+FROM born b JOIN debut d ON b.driver_id = d.driver_id"""
+
+WINS_BY_NATIONALITY_REGION_SQL = WINS_BY_NATIONALITY_REGION_SQL.format(
+    ctes=CURRENT_CTES_SQL,
+    pairs=", ".join(
+        f"('{n}', '{region}')" for region, names in NATIONALITY_REGIONS.items() for n in names
+    ),
+    title=TITLE_CASE_SQL.format(v="d.nationality"),
+)

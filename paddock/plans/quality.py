@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.text import title_case
 from paddock.operators.conform import key_present
-from paddock.plans.entities import ENTITIES
+from paddock.plans.entities import ENTITIES, NATIONALITY_REGIONS
 from paddock.plans.gold import nationality_regions
 from paddock.sources.feeds import FEEDS, LINE_FEEDS, read_feed
 
@@ -212,3 +212,110 @@ def rejected_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(
         [rejected_counts_of(read_feed(spark, tables_dir, n), n, FEED_KEYS[n]) for n in FEEDS]
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _per_table_sql(template: str, tables: tuple[str, ...]) -> str:
+    return "\nUNION ALL\n".join(template.format(t=t) for t in tables)
+
+
+DQ_BATCH_AUDIT_SQL = _per_table_sql(
+    "SELECT '{t}' AS feed, batch_id, count(DISTINCT source_file) AS files, count(*) AS rows, "
+    "min(landed_at) AS first_landed, max(landed_at) AS last_landed FROM {t} GROUP BY batch_id",
+    ALL_LANDING,
+)
+
+# Column lists of the landing tables, for the per-column NULL counts.
+LANDING_COLUMNS = {
+    "circuit_feed": ("batch_id", "circuitId", "url", "circuitName", "lat", "long", "locality", "country", "source_file", "landed_at"),
+    "race_feed": ("batch_id", "season", "round", "url", "raceName", "date", "circuitId", "source_file", "landed_at"),
+    "constructor_feed": ("batch_id", "constructorId", "url", "name", "nationality", "source_file", "landed_at"),
+    "driver_feed": ("batch_id", "driverId", "name", "url", "dateOfBirth", "nationality", "source_file", "landed_at"),
+    "result_feed": ("batch_id", "date", "raceName", "round", "season", "url", "constructorId", "driverId", "grid",
+                    "laps", "number", "points", "position", "positionText", "status", "source_file", "landed_at"),
+    "sprint_feed": ("batch_id", "date", "raceName", "round", "season", "url", "constructorId", "driverId", "grid",
+                    "laps", "number", "points", "position", "positionText", "status", "source_file", "landed_at"),
+    "result_lines": ("source_file", "line_no", "batch_id", "landed_at", "line"),
+}
+
+DQ_NOT_NULL_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows, "
+    f"count(*) AS total_rows FROM {t}"
+    for t, cols in LANDING_COLUMNS.items()
+    for c in cols
+)
+
+DQ_DUPLICATE_KEYS_SQL = _per_table_sql(
+    "SELECT '{t}' AS feed, batch_id, season, round, constructorId AS constructor_id, driverId AS driver_id, "
+    "count(*) AS row_count, count(DISTINCT (date, raceName, round, season, url, constructorId, driverId, grid, laps, "
+    "number, points, position, positionText, status)) AS version_count "
+    "FROM {t} WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL "
+    "GROUP BY batch_id, season, round, constructorId, driverId HAVING count(*) > 1",
+    SESSION_FEEDS,
+)
+
+DQ_CONFLICTING_RESULTS_SQL = """
+SELECT season, round, constructorId AS constructor_id, driverId AS driver_id,
+       count(DISTINCT batch_id) AS batch_count,
+       count(DISTINCT (grid, laps, number, points, position, positionText, status)) AS version_count,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM result_feed
+WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT batch_id) >= 2
+   AND count(DISTINCT (grid, laps, number, points, position, positionText, status)) >= 2"""
+
+DQ_ORPHAN_RACES_SQL = """
+SELECT season, round, circuitId AS circuit_id, count(*) AS rows FROM race_feed r
+WHERE circuitId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM circuit_feed c WHERE c.circuitId = r.circuitId)
+GROUP BY ALL"""
+
+DQ_ORPHAN_RESULTS_SQL = _per_table_sql(
+    "SELECT '{t}' AS feed, 'driver' AS reference, count(*) AS checked_rows, "
+    "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM driver_feed d WHERE d.driverId = x.driverId)) AS orphan_rows "
+    "FROM {t} x WHERE driverId IS NOT NULL "
+    "UNION ALL SELECT '{t}', 'constructor', count(*), "
+    "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM constructor_feed c WHERE c.constructorId = x.constructorId)) "
+    "FROM {t} x WHERE constructorId IS NOT NULL "
+    "UNION ALL SELECT '{t}', 'race', count(*), "
+    "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM race_feed r WHERE r.season = x.season AND r.round = x.round)) "
+    "FROM {t} x WHERE season IS NOT NULL AND round IS NOT NULL",
+    SESSION_FEEDS,
+)
+
+DQ_POSITION_TEXT_MISMATCH_SQL = _per_table_sql(
+    "SELECT '{t}' AS feed, batch_id, count(*) AS rows_checked, count(*) FILTER (WHERE CASE "
+    "WHEN position IS NOT NULL THEN positionText IS NULL OR positionText <> CAST(position AS VARCHAR) "
+    "ELSE coalesce(regexp_full_match(positionText, '[0-9]+'), FALSE) END) AS mismatched FROM {t} GROUP BY batch_id",
+    SESSION_FEEDS,
+)
+
+DQ_STALE_DELIVERIES_SQL = _per_table_sql(
+    "SELECT '{t}' AS feed, x.batch_id, x.last_landed, max(y.batch_id) AS newer_batch FROM "
+    "(SELECT batch_id, min(landed_at) AS first_landed, max(landed_at) AS last_landed FROM {t} GROUP BY batch_id) x "
+    "JOIN (SELECT batch_id, min(landed_at) AS first_landed FROM {t} GROUP BY batch_id) y "
+    "ON y.batch_id > x.batch_id AND y.first_landed < x.last_landed GROUP BY x.batch_id, x.last_landed",
+    ALL_LANDING,
+)
+
+REJECTED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, batch_id, count(*) AS input_rows, "
+    f"count(*) FILTER (WHERE {' OR '.join(f'{k} IS NULL' for k in keys)}) AS null_key_rows, "
+    f"count(*) - count(DISTINCT CASE WHEN {' AND '.join(f'{k} IS NOT NULL' for k in keys)} "
+    f"THEN ({', '.join(keys)}) END) AS rejected_rows FROM {feed} GROUP BY batch_id"
+    for feed, keys in FEED_KEYS.items()
+)
+
+DQ_UNMAPPED_NATIONALITIES_SQL = """WITH regions AS (SELECT * FROM (VALUES {pairs}) AS t(nationality, region)),
+nat AS (
+  SELECT 'constructor' AS entity, nationality AS raw, {title} AS nationality FROM constructor_feed WHERE nationality IS NOT NULL
+  UNION ALL
+  SELECT 'driver', nationality, {title} FROM driver_feed WHERE nationality IS NOT NULL)
+SELECT entity, nationality, count(*) AS rows, count(DISTINCT raw) AS raw_values FROM nat
+WHERE nationality NOT IN (SELECT nationality FROM regions) GROUP BY entity, nationality""".format(
+    pairs=", ".join(f"('{n}', '{r}')" for r, names in NATIONALITY_REGIONS.items() for n in names),
+    title="array_to_string(list_transform(string_split(lower(nationality), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')",
+)
