@@ -38,10 +38,14 @@ def source_path(relative_to: str | None = None) -> Column:
     path = F.col("_metadata.file_path")
     if relative_to is None:
         return path
-    prefix = relative_to.rstrip("/") + "/"
-    if "://" not in prefix:
-        prefix = "file://" + prefix if prefix.startswith("/") else prefix
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    root = relative_to.rstrip("/")
+    local = re.sub(r"^file:(//)?", "", root)
+    bare = F.regexp_replace(path, r"^file:(//)?", "")
+    return (
+        F.when(path.startswith(root + "/"), F.substring(path, len(root) + 2, 1 << 30))
+        .when(bare.startswith(local + "/"), F.substring(bare, len(local) + 2, 1 << 30))
+        .otherwise(path)
+    )
 
 
 def with_lineage(df: DataFrame, relative_to: str | None = None) -> DataFrame:
