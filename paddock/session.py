@@ -17,8 +17,10 @@ def shared_root(spark: SparkSession) -> str:
     Tables written by a run live below this folder so that every executor can
     read them and so that they survive the loss of any single executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if not root:
         raise RuntimeError(
@@ -31,7 +33,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register the session's shared folder for ``DataFrame.checkpoint``."""
     root = shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
