@@ -89,10 +89,20 @@ def _dynamic_overwrite(spark: SparkSession, table: str) -> bool:
     return "partitionOverwriteMode=dynamic" in props
 
 
+def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows of one partition value into few, evenly sized write tasks.
+
+    The REBALANCE hint lets adaptive execution split a partition value that
+    holds many rows into several tasks and merge small ones, so a hot batch or
+    season neither lands in one task nor leaves hundreds of tiny files.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def create_partitioned(df: DataFrame, table: str, column: str) -> None:
     """Create a table partitioned by ``column`` whose overwrites replace only the partitions written."""
     (
-        df.write.format("parquet")
+        _rebalanced(df, [column]).write.format("parquet")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .saveAsTable(table)
@@ -105,7 +115,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     if not _dynamic_overwrite(spark, table):
         raise SchemaConflict(f"{table} was not created for partition-level overwrite")
     check_fits(df, table)
-    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    _rebalanced(df.select(*spark.table(table).columns), parts).write.insertInto(table, overwrite=True)
 
 
 def replace_batch(df: DataFrame, table: str, batch_id: str, column: str = "batch_id") -> None:
