@@ -12,6 +12,7 @@ from paddock.functions.flags import outcome_flags
 from paddock.operators.lookup import add_lookup
 from paddock.operators.sinks import write_table
 from paddock.plans import bronze, silver
+from paddock.plans.concurrency import run_all
 from paddock.plans.entities import ENTITIES, NATIONALITY_REGIONS
 from paddock.session import Lakehouse
 from paddock.sources.feeds import read_feed
@@ -137,8 +138,15 @@ def fact_session_results(spark: SparkSession, tables_dir: str, batch_id: str = "
 def fact_session_results_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session results fact rebuilt from the upserted silver results and sprints (every batch applied)."""
     lh = Lakehouse.fresh(spark, "fact_current")
-    results = silver.apply_batches(lh, ENTITIES["results"], read_feed(spark, tables_dir, "result_feed"))
-    sprints = silver.apply_batches(lh, ENTITIES["sprints"], read_feed(spark, tables_dir, "sprint_feed"))
+    for layer in ("bronze", "silver", "ops"):
+        lh.database(layer)
+    loaded = run_all(
+        {
+            name: (lambda name=name: silver.apply_batches(lh, ENTITIES[name], read_feed(spark, tables_dir, ENTITIES[name].feed)))
+            for name in ("results", "sprints")
+        }
+    )
+    results, sprints = loaded["results"], loaded["sprints"]
     table = lh.table("gold", "fact_session_results_current")
     write_table(session_fact(spark.table(results), spark.table(sprints), keep=("batch_id",)), table)
     return spark.table(table)

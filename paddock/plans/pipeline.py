@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.sinks import write_table
 from paddock.plans import bronze, gold, silver
+from paddock.plans.concurrency import run_all
 from paddock.plans.entities import ENTITIES
 from paddock.session import Lakehouse
 from paddock.sources.feeds import deliveries, read_feed
@@ -28,21 +29,20 @@ ORDER = ("circuits", "races", "constructors", "drivers", "results", "sprints")
 def run_full_refresh(lh: Lakehouse, tables_dir: str, batch_id: str) -> list[str]:
     """Take one delivery of all six feeds from landing to gold; returns the tables written."""
     spark = lh.spark
-    written: list[str] = []
-    silver_tables: dict[str, str] = {}
-    for name in ORDER:
+    for layer in lh.LAYERS:
+        lh.database(layer)
+
+    def load(name: str) -> tuple[str, str]:
         entity = ENTITIES[name]
-        feed = read_feed(spark, tables_dir, entity.feed)
-        rows = bronze.feed_batch(feed, entity, batch_id)
+        rows = bronze.feed_batch(read_feed(spark, tables_dir, entity.feed), entity, batch_id)
         if name == "circuits":
-            written.append(bronze.load_batch(lh, entity, rows, batch_id))
-            silver_tables[name] = silver.apply_batch(lh, entity, rows, batch_id)
-        else:
-            btable = bronze.load_full(lh, entity, rows)
-            written.append(btable)
-            silver_tables[name] = silver.load_silver(lh, entity, btable)
-        written.append(silver_tables[name])
-    written += _build_gold(lh, silver_tables, current=False)
+            return bronze.load_batch(lh, entity, rows, batch_id), silver.apply_batch(lh, entity, rows, batch_id)
+        btable = bronze.load_full(lh, entity, rows)
+        return btable, silver.load_silver(lh, entity, btable)
+
+    loaded = run_all({name: (lambda name=name: load(name)) for name in ORDER})
+    written = [t for name in ORDER for t in loaded[name]]
+    written += _build_gold(lh, {name: loaded[name][1] for name in ORDER}, current=False)
     return written
 
 
@@ -82,11 +82,16 @@ def run_incremental(
 ) -> list[str]:
     """Apply one delivery of the chosen entities by batch replacement and keyed upsert, then rebuild gold."""
     spark = lh.spark
-    written: list[str] = []
-    for name in entities:
+    for layer in lh.LAYERS:
+        lh.database(layer)
+
+    def apply(name: str) -> str:
         entity = ENTITIES[name]
         feed = read_feed(spark, tables_dir, entity.feed)
-        written.append(silver.apply_batch(lh, entity, bronze.feed_batch(feed, entity, batch_id), batch_id))
+        return silver.apply_batch(lh, entity, bronze.feed_batch(feed, entity, batch_id), batch_id)
+
+    loaded = run_all({name: (lambda name=name: apply(name)) for name in entities})
+    written = [loaded[name] for name in entities]
     current = {
         name: lh.table("silver", silver.current_table(ENTITIES[name]))
         for name in ORDER

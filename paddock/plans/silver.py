@@ -149,13 +149,14 @@ def current_table(entity: Entity) -> str:
     return entity.name if entity.name == "circuits" else f"{entity.name}_current"
 
 
-def _batch_log(lh: Lakehouse) -> str:
-    return lh.table("ops", "applied_batches")
+def _batch_log(lh: Lakehouse, entity: Entity) -> str:
+    """The log of deliveries applied to one entity's upserted table (one per entity, so loads can run side by side)."""
+    return lh.table("ops", f"applied_batches_{entity.name}")
 
 
 def applied_batches(lh: Lakehouse, entity: Entity) -> set[tuple[str, object]]:
     """Deliveries already applied to the upserted silver table (a handful of rows per entity)."""
-    table = _batch_log(lh)
+    table = _batch_log(lh, entity)
     if not lh.spark.catalog.tableExists(table):
         return set()
     rows = lh.spark.table(table).where(F.col("entity") == entity.name).collect()
@@ -166,7 +167,7 @@ def _log_batch(lh: Lakehouse, entity: Entity, batch_id: str, first_landed) -> No
     row = lh.spark.createDataFrame(
         [(entity.name, batch_id, first_landed)], "entity string, batch_id string, first_landed timestamp"
     ).withColumn("applied_at", F.current_timestamp())
-    table = _batch_log(lh)
+    table = _batch_log(lh, entity)
     if lh.spark.catalog.tableExists(table):
         row.write.insertInto(table)
     else:
