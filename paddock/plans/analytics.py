@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from paddock.functions.dates import parse_mixed_date, whole_years_between
 from paddock.operators.lookup import add_lookup
 from paddock.plans import gold, silver
-from paddock.plans.entities import NATIONALITY_REGIONS
+from paddock.plans.entities import ENTITIES, NATIONALITY_REGIONS
 
 
-def _current(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return silver.current_feed_rows(spark, tables_dir, name)
+def _current(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """Current rows of one entity, keeping only the key, ``batch_id`` and ``columns``."""
+    return silver.current_feed_rows(spark, tables_dir, name, columns)
 
 
 def _points() -> F.Column:
@@ -52,7 +53,7 @@ def career_summary_of(results: DataFrame) -> DataFrame:
 
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's span, starts, wins, podiums, points and non-classified finishes."""
-    return career_summary_of(_current(spark, tables_dir, "results"))
+    return career_summary_of(_current(spark, tables_dir, "results", ["points", "final_position"]))
 
 
 def first_win_of(results: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def first_win_of(results: DataFrame) -> DataFrame:
 
 def first_win_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's earliest race win (by date, then season, then round)."""
-    return first_win_of(_current(spark, tables_dir, "results"))
+    return first_win_of(_current(spark, tables_dir, "results", ["race_date", "final_position"]))
 
 
 def podium_streaks_of(results: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def podium_streaks_of(results: DataFrame) -> DataFrame:
 
 def podium_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's podium count and longest run of consecutive podiums."""
-    return podium_streaks_of(_current(spark, tables_dir, "results"))
+    return podium_streaks_of(_current(spark, tables_dir, "results", ["race_date", "final_position"]))
 
 
 def cumulative_points_of(results: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def cumulative_points_of(results: DataFrame) -> DataFrame:
 
 def cumulative_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's running race-points total through each season, round by round."""
-    return cumulative_points_of(_current(spark, tables_dir, "results"))
+    return cumulative_points_of(_current(spark, tables_dir, "results", ["race_date", "points"]))
 
 
 def age_at_debut_of(results: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -130,7 +131,9 @@ def age_at_debut_of(results: DataFrame, drivers: DataFrame) -> DataFrame:
 
 def driver_age_at_debut(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's age in whole years at their first race, from mixed-format birth dates."""
-    return age_at_debut_of(_current(spark, tables_dir, "results"), _current(spark, tables_dir, "drivers"))
+    return age_at_debut_of(
+        _current(spark, tables_dir, "results", ["race_date"]), _current(spark, tables_dir, "drivers", ["date_of_birth"])
+    )
 
 
 # ---------------------------------------------------------------- seasons and races
@@ -148,7 +151,7 @@ def pole_conversion_of(results: DataFrame) -> DataFrame:
 
 def pole_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season, how often the driver starting first went on to win."""
-    return pole_conversion_of(_current(spark, tables_dir, "results"))
+    return pole_conversion_of(_current(spark, tables_dir, "results", ["grid_position", "final_position"]))
 
 
 def circuit_usage_of(races: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -162,7 +165,9 @@ def circuit_usage_of(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 def circuit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many races each circuit hosted and over which seasons."""
-    return circuit_usage_of(_current(spark, tables_dir, "races"), _current(spark, tables_dir, "circuits"))
+    return circuit_usage_of(
+        _current(spark, tables_dir, "races", ["circuit_id"]), _current(spark, tables_dir, "circuits", ["circuit_name"])
+    )
 
 
 def points_percentiles_of(results: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def points_percentiles_of(results: DataFrame) -> DataFrame:
 
 def points_percentiles_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 90th percentile of points per race entry, per season."""
-    return points_percentiles_of(_current(spark, tables_dir, "results"))
+    return points_percentiles_of(_current(spark, tables_dir, "results", ["points"]))
 
 
 def race_winners_of(results: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def race_winners_of(results: DataFrame) -> DataFrame:
 
 def race_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winner of every race, with team, points and race name."""
-    return race_winners_of(_current(spark, tables_dir, "results"))
+    return race_winners_of(_current(spark, tables_dir, "results", ["race_name", "points", "final_position"]))
 
 
 def grid_gain_of(results: DataFrame) -> DataFrame:
@@ -207,7 +212,7 @@ def grid_gain_of(results: DataFrame) -> DataFrame:
 
 def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained from grid to finish per driver and season (pit-lane starts left out)."""
-    return grid_gain_of(_current(spark, tables_dir, "results"))
+    return grid_gain_of(_current(spark, tables_dir, "results", ["grid_position", "final_position"]))
 
 
 def dnf_rate_of(results: DataFrame) -> DataFrame:
@@ -220,7 +225,7 @@ def dnf_rate_of(results: DataFrame) -> DataFrame:
 
 def dnf_rate_by_constructor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each constructor's share of race entries that were not classified, per season."""
-    return dnf_rate_of(_current(spark, tables_dir, "results"))
+    return dnf_rate_of(_current(spark, tables_dir, "results", ["final_position"]))
 
 
 def status_breakdown_of(results: DataFrame) -> DataFrame:
@@ -233,7 +238,7 @@ def status_breakdown_of(results: DataFrame) -> DataFrame:
 
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race outcomes counted by exact status text per season."""
-    return status_breakdown_of(_current(spark, tables_dir, "results"))
+    return status_breakdown_of(_current(spark, tables_dir, "results", ["status"]))
 
 
 def drivers_per_constructor_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
@@ -247,12 +252,16 @@ def drivers_per_constructor_of(results: DataFrame, sprints: DataFrame) -> DataFr
 
 def drivers_per_constructor_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct drivers and entries per constructor and season over races and sprints."""
-    return drivers_per_constructor_of(_current(spark, tables_dir, "results"), _current(spark, tables_dir, "sprints"))
+    return drivers_per_constructor_of(_current(spark, tables_dir, "results", []), _current(spark, tables_dir, "sprints", []))
 
 
 # ---------------------------------------------------------------- championship tables
 
 
+STANDINGS_RESULT_COLUMNS = ["points", "final_position"]
+STANDINGS_SPRINT_COLUMNS = ["points"]
+
+
 def standings_of(results: DataFrame, sprints: DataFrame, entrant: str) -> DataFrame:
     """Season table per ``entrant`` (driver_id or constructor_id) over race and sprint rows.
 
@@ -278,14 +287,18 @@ def standings_of(results: DataFrame, sprints: DataFrame, entrant: str) -> DataFr
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each season's driver championship table: points, wins, starts and rank."""
     return standings_of(
-        _current(spark, tables_dir, "results"), _current(spark, tables_dir, "sprints"), "driver_id"
+        _current(spark, tables_dir, "results", STANDINGS_RESULT_COLUMNS),
+        _current(spark, tables_dir, "sprints", STANDINGS_SPRINT_COLUMNS),
+        "driver_id",
     ).select("season", "driver_id", "points", "wins", "starts", "rank")
 
 
 def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each season's constructor championship table: points, wins, starts and rank."""
     return standings_of(
-        _current(spark, tables_dir, "results"), _current(spark, tables_dir, "sprints"), "constructor_id"
+        _current(spark, tables_dir, "results", STANDINGS_RESULT_COLUMNS),
+        _current(spark, tables_dir, "sprints", STANDINGS_SPRINT_COLUMNS),
+        "constructor_id",
     ).select("season", "constructor_id", "points", "wins", "starts", "rank")
 
 
@@ -297,6 +310,7 @@ def top_drivers_by_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_by_session_of(fact: DataFrame) -> DataFrame:
+    """Per season and session type over fact rows (``session_type``, ``points``, ``has_points``)."""
     return fact.where(F.col("season").isNotNull()).groupBy("season", "session_type").agg(
         F.count(F.lit(1)).alias("entries"),
         F.sum(_points()).alias("points"),
@@ -306,7 +320,11 @@ def points_by_session_of(fact: DataFrame) -> DataFrame:
 
 def points_by_session_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race and sprint sessions compared per season: entries, points awarded and scorers."""
-    return points_by_session_of(gold.current_session_fact(spark, tables_dir))
+    def tagged(name: str, session: str) -> DataFrame:
+        rows = _current(spark, tables_dir, name, ["points"])
+        return rows.select("season", "points", F.lit(session).alias("session_type"), (F.col("points") > 0).alias("has_points"))
+
+    return points_by_session_of(tagged("results", "RACE").unionByName(tagged("sprints", "SPRINT")))
 
 
 def wins_by_region_of(results: DataFrame, drivers: DataFrame, regions: DataFrame) -> DataFrame:
@@ -322,8 +340,8 @@ def wins_by_region_of(results: DataFrame, drivers: DataFrame, regions: DataFrame
 def wins_by_nationality_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race wins and distinct winners per world region of the driver's nationality."""
     return wins_by_region_of(
-        _current(spark, tables_dir, "results"),
-        _current(spark, tables_dir, "drivers"),
+        _current(spark, tables_dir, "results", ["final_position"]),
+        _current(spark, tables_dir, "drivers", ["nationality"]),
         gold.nationality_regions(spark),
     )
 
@@ -343,9 +361,9 @@ def podiums_by_country_of(results: DataFrame, races: DataFrame, circuits: DataFr
 def podiums_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races held and podium finishes per circuit country."""
     return podiums_by_country_of(
-        _current(spark, tables_dir, "results"),
-        _current(spark, tables_dir, "races"),
-        _current(spark, tables_dir, "circuits"),
+        _current(spark, tables_dir, "results", ["final_position"]),
+        _current(spark, tables_dir, "races", ["circuit_id"]),
+        _current(spark, tables_dir, "circuits", ["country"]),
     )
 
 
@@ -374,7 +392,7 @@ def head_to_head_of(results: DataFrame) -> DataFrame:
 
 def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of teammates in a season, how often each finished ahead of the other."""
-    return head_to_head_of(_current(spark, tables_dir, "results"))
+    return head_to_head_of(_current(spark, tables_dir, "results", ["final_position"]))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -384,59 +402,61 @@ def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 # rows that differ, the jobs keep the row that is greatest column by column
 # (NULL lowest); the SQL below ranks the same way.
 
-CURRENT_CTES_SQL = """
-cur_results AS (
-  SELECT date AS race_date, raceName AS race_name_raw, round, season, constructorId AS constructor_id,
-         driverId AS driver_id, grid AS grid_position, laps AS completed_laps, number AS car_number, points,
-         position AS final_position, positionText AS final_position_text, status, batch_id
-  FROM (SELECT *, row_number() OVER (PARTITION BY season, round, constructorId, driverId
-          ORDER BY batch_id DESC, date DESC NULLS LAST, raceName DESC NULLS LAST, grid DESC NULLS LAST,
-                   laps DESC NULLS LAST, number DESC NULLS LAST, points DESC NULLS LAST, position DESC NULLS LAST,
-                   positionText DESC NULLS LAST, status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-        FROM result_feed
-        WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL)
-  WHERE rn = 1),
-cur_sprints AS (
-  SELECT round, season, constructorId AS constructor_id, driverId AS driver_id, points,
-         position AS final_position
-  FROM (SELECT *, row_number() OVER (PARTITION BY season, round, constructorId, driverId
-          ORDER BY batch_id DESC, date DESC NULLS LAST, raceName DESC NULLS LAST, grid DESC NULLS LAST,
-                   laps DESC NULLS LAST, number DESC NULLS LAST, points DESC NULLS LAST, position DESC NULLS LAST,
-                   positionText DESC NULLS LAST, status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-        FROM sprint_feed
-        WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL)
-  WHERE rn = 1),
-cur_drivers AS (
-  SELECT driverId AS driver_id, dateOfBirth AS date_of_birth, nationality
-  FROM (SELECT *, row_number() OVER (PARTITION BY driverId
-          ORDER BY batch_id DESC, dateOfBirth DESC NULLS LAST, nationality DESC NULLS LAST,
-                   source_file DESC NULLS LAST, concat_ws(' ', name.givenName, name.familyName) DESC NULLS LAST) AS rn
-        FROM driver_feed WHERE driverId IS NOT NULL)
-  WHERE rn = 1),
-cur_races AS (
-  SELECT season, round, circuitId AS circuit_id
-  FROM (SELECT *, row_number() OVER (PARTITION BY season, round
-          ORDER BY batch_id DESC, raceName DESC NULLS LAST, date DESC NULLS LAST, circuitId DESC NULLS LAST,
-                   source_file DESC NULLS LAST) AS rn
-        FROM race_feed WHERE season IS NOT NULL AND round IS NOT NULL)
-  WHERE rn = 1),
-cur_circuits AS (
-  SELECT circuitId AS circuit_id, circuitName AS circuit_name_raw, country
-  FROM (SELECT *, row_number() OVER (PARTITION BY circuitId
-          ORDER BY batch_id DESC, circuitName DESC NULLS LAST, lat DESC NULLS LAST, long DESC NULLS LAST,
-                   locality DESC NULLS LAST, country DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
-        FROM circuit_feed WHERE circuitId IS NOT NULL)
-  WHERE rn = 1),
-both_sessions AS (
-  SELECT season, round, constructor_id, driver_id, points, final_position, TRUE AS race FROM cur_results
-  UNION ALL
-  SELECT season, round, constructor_id, driver_id, points, final_position, FALSE AS race FROM cur_sprints)
-"""
-
 # Spark's initcap rule in DuckDB: lower-case, then upper-case the first letter after each space.
 TITLE_CASE_SQL = "array_to_string(list_transform(string_split(lower({v}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"
 
-DRIVER_CAREER_SUMMARY_SQL = f"""WITH {CURRENT_CTES_SQL}
+
+# SQL spelling of each silver column, as computed from the delivered fields.
+_SQL_SOURCE = {
+    "race_date": "date", "race_name": "raceName", "constructor_id": "constructorId", "driver_id": "driverId",
+    "grid_position": "grid", "completed_laps": "laps", "car_number": "number", "final_position": "position",
+    "final_position_text": "positionText", "circuit_id": "circuitId", "circuit_name": "circuitName",
+    "latitude": "lat", "longitude": "long", "constructor_name": "name", "date_of_birth": "dateOfBirth",
+    "driver_name": "concat_ws(' ', name.givenName, name.familyName)",
+}
+
+
+def current_sql(name: str, columns: list[str]) -> str:
+    """A ``cur_<name>`` CTE: each key's row from its greatest batch, ranked as ``current_rows`` ranks.
+
+    Rows of the winning batch are ordered by the requested columns in the
+    entity's column order, greatest first and NULL lowest, then title case is
+    applied, exactly as the DataFrame code does.
+    """
+    entity = ENTITIES[name]
+    keep = [c for c in entity.columns if c in entity.keys or c in columns]
+
+    def src(c: str) -> str:
+        return _SQL_SOURCE.get(c, c)
+
+    rank = "".join(f", {src(c)} DESC NULLS LAST" for c in keep if c not in entity.keys)
+    shown = ", ".join(
+        (TITLE_CASE_SQL.format(v=src(c)) if c in entity.title_cased else src(c)) + f" AS {c}" for c in keep
+    )
+    keys = ", ".join(src(k) for k in entity.keys)
+    present = " AND ".join(f"{src(k)} IS NOT NULL" for k in entity.keys)
+    return (
+        f"cur_{name} AS (SELECT {shown}, batch_id FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+        f"ORDER BY batch_id DESC{rank}) AS rn FROM {entity.feed} WHERE {present}) WHERE rn = 1)"
+    )
+
+
+def _both_sql(result_columns: list[str], sprint_columns: list[str]) -> str:
+    """Current race and sprint rows side by side, tagged ``race``."""
+    cols = ["season", "round", "constructor_id", "driver_id", "points", "final_position"]
+
+    def pick(have: list[str]) -> str:
+        return ", ".join(c if c in have or c in ENTITIES["results"].keys else f"NULL AS {c}" for c in cols)
+
+    return (
+        f"{current_sql('results', result_columns)}, {current_sql('sprints', sprint_columns)}, "
+        f"both_sessions AS (SELECT {pick(result_columns)}, TRUE AS race FROM cur_results "
+        f"UNION ALL SELECT {pick(sprint_columns)}, FALSE AS race FROM cur_sprints)"
+    )
+
+
+
+DRIVER_CAREER_SUMMARY_SQL = f"""WITH {current_sql('results', ['points', 'final_position'])}
 SELECT driver_id, min(season) AS first_season, max(season) AS last_season, count(*) AS starts,
        count(*) FILTER (WHERE final_position = 1) AS wins,
        count(*) FILTER (WHERE final_position BETWEEN 1 AND 3) AS podiums,
@@ -444,12 +464,12 @@ SELECT driver_id, min(season) AS first_season, max(season) AS last_season, count
        count(*) FILTER (WHERE final_position IS NULL) AS not_classified
 FROM cur_results GROUP BY driver_id"""
 
-FIRST_WIN_PER_DRIVER_SQL = f"""WITH {CURRENT_CTES_SQL}
+FIRST_WIN_PER_DRIVER_SQL = f"""WITH {current_sql('results', ['race_date', 'final_position'])}
 SELECT driver_id, season, round, race_date FROM (
   SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY race_date, season, round) AS k
   FROM cur_results WHERE final_position = 1 AND race_date IS NOT NULL) WHERE k = 1"""
 
-POLE_CONVERSION_SQL = f"""WITH {CURRENT_CTES_SQL}
+POLE_CONVERSION_SQL = f"""WITH {current_sql('results', ['grid_position', 'final_position'])}
 SELECT season, count(*) FILTER (WHERE grid_position = 1) AS poles,
        count(*) FILTER (WHERE grid_position = 1 AND final_position = 1) AS pole_wins,
        CASE WHEN count(*) FILTER (WHERE grid_position = 1) > 0
@@ -457,7 +477,7 @@ SELECT season, count(*) FILTER (WHERE grid_position = 1) AS poles,
                  / count(*) FILTER (WHERE grid_position = 1) END AS rate
 FROM cur_results WHERE season IS NOT NULL GROUP BY season"""
 
-POINTS_PERCENTILES_BY_SEASON_SQL = f"""WITH {CURRENT_CTES_SQL},
+POINTS_PERCENTILES_BY_SEASON_SQL = f"""WITH {current_sql('results', ['points'])},
 ranked AS (
   SELECT season, points, row_number() OVER (PARTITION BY season ORDER BY points) AS k,
          count(*) OVER (PARTITION BY season) AS n
@@ -467,25 +487,25 @@ SELECT season, max(n) AS rows,
        min(points) FILTER (WHERE 10 * k >= 9 * n) AS p90
 FROM ranked GROUP BY season"""
 
-RACE_WINNERS_SQL = f"""WITH {CURRENT_CTES_SQL}
-SELECT season, round, driver_id, constructor_id, points, {TITLE_CASE_SQL.format(v="race_name_raw")} AS race_name
+RACE_WINNERS_SQL = f"""WITH {current_sql('results', ['race_name', 'points', 'final_position'])}
+SELECT season, round, driver_id, constructor_id, points, race_name
 FROM cur_results WHERE final_position = 1"""
 
-GRID_TO_FINISH_GAIN_SQL = f"""WITH {CURRENT_CTES_SQL}
+GRID_TO_FINISH_GAIN_SQL = f"""WITH {current_sql('results', ['grid_position', 'final_position'])}
 SELECT season, driver_id, count(*) AS finishes, avg(grid_position - final_position) AS avg_gain,
        max(grid_position - final_position)::INTEGER AS best_gain
 FROM cur_results WHERE grid_position > 0 AND final_position IS NOT NULL GROUP BY season, driver_id"""
 
-DNF_RATE_BY_CONSTRUCTOR_SQL = f"""WITH {CURRENT_CTES_SQL}
+DNF_RATE_BY_CONSTRUCTOR_SQL = f"""WITH {current_sql('results', ['final_position'])}
 SELECT season, constructor_id, count(*) AS entries,
        count(*) FILTER (WHERE final_position IS NULL) AS not_classified,
        (count(*) FILTER (WHERE final_position IS NULL))::DOUBLE / count(*) AS rate
 FROM cur_results WHERE season IS NOT NULL GROUP BY season, constructor_id"""
 
-STATUS_BREAKDOWN_SQL = f"""WITH {CURRENT_CTES_SQL}
+STATUS_BREAKDOWN_SQL = f"""WITH {current_sql('results', ['status'])}
 SELECT season, status, count(*) AS rows FROM cur_results WHERE season IS NOT NULL GROUP BY season, status"""
 
-DRIVERS_PER_CONSTRUCTOR_SEASON_SQL = f"""WITH {CURRENT_CTES_SQL}
+DRIVERS_PER_CONSTRUCTOR_SEASON_SQL = f"""WITH {_both_sql([], [])}
 SELECT season, constructor_id, count(DISTINCT driver_id) AS drivers, count(*) AS entries
 FROM both_sessions WHERE season IS NOT NULL GROUP BY season, constructor_id"""
 
@@ -499,11 +519,12 @@ SELECT season, {who}, points, wins, starts,
        (rank() OVER (PARTITION BY season ORDER BY points DESC))::INTEGER AS rank
 FROM per"""
 
-DRIVER_STANDINGS_SQL = _STANDINGS_SQL.format(ctes=CURRENT_CTES_SQL, who="driver_id")
-CONSTRUCTOR_STANDINGS_SQL = _STANDINGS_SQL.format(ctes=CURRENT_CTES_SQL, who="constructor_id")
+_STANDINGS_CTES = _both_sql(STANDINGS_RESULT_COLUMNS, STANDINGS_SPRINT_COLUMNS)
+DRIVER_STANDINGS_SQL = _STANDINGS_SQL.format(ctes=_STANDINGS_CTES, who="driver_id")
+CONSTRUCTOR_STANDINGS_SQL = _STANDINGS_SQL.format(ctes=_STANDINGS_CTES, who="constructor_id")
 TOP_DRIVERS_BY_POINTS_SQL = f"SELECT season, driver_id, points, rank FROM ({DRIVER_STANDINGS_SQL}) WHERE rank <= 10"
 
-POINTS_BY_SESSION_TYPE_SQL = f"""WITH {CURRENT_CTES_SQL}
+POINTS_BY_SESSION_TYPE_SQL = f"""WITH {_both_sql(["points"], ["points"])}
 SELECT season, CASE WHEN race THEN 'RACE' ELSE 'SPRINT' END AS session_type, count(*) AS entries,
        sum(CAST(points AS DOUBLE)) AS points, count(*) FILTER (WHERE points > 0) AS scorers
 FROM both_sessions WHERE season IS NOT NULL GROUP BY ALL"""
@@ -515,18 +536,18 @@ FROM cur_results w LEFT JOIN cur_drivers d ON w.driver_id = d.driver_id
 LEFT JOIN regions r ON {title} = r.nationality
 WHERE w.final_position = 1 GROUP BY r.region"""
 
-PODIUMS_BY_COUNTRY_SQL = f"""WITH {CURRENT_CTES_SQL}
+PODIUMS_BY_COUNTRY_SQL = f"""WITH {current_sql('results', ['final_position'])}, {current_sql('races', ['circuit_id'])}, {current_sql('circuits', ['country'])}
 SELECT c.country, count(DISTINCT (r.season, r.round)) AS races,
        count(*) FILTER (WHERE r.final_position BETWEEN 1 AND 3) AS podium_rows
 FROM cur_results r JOIN cur_races ra ON r.season = ra.season AND r.round = ra.round
 JOIN cur_circuits c ON ra.circuit_id = c.circuit_id GROUP BY c.country"""
 
-CIRCUIT_USAGE_SQL = f"""WITH {CURRENT_CTES_SQL}
-SELECT c.circuit_id, {TITLE_CASE_SQL.format(v="c.circuit_name_raw")} AS circuit_name,
+CIRCUIT_USAGE_SQL = f"""WITH {current_sql('races', ['circuit_id'])}, {current_sql('circuits', ['circuit_name'])}
+SELECT c.circuit_id, c.circuit_name,
        count(DISTINCT (ra.season, ra.round)) AS races, min(ra.season) AS first_season, max(ra.season) AS last_season
 FROM cur_races ra JOIN cur_circuits c ON ra.circuit_id = c.circuit_id GROUP BY ALL"""
 
-TEAMMATE_HEAD_TO_HEAD_SQL = f"""WITH {CURRENT_CTES_SQL},
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""WITH {current_sql('results', ['final_position'])},
 r AS (SELECT season, round, constructor_id, driver_id, final_position FROM cur_results WHERE final_position IS NOT NULL)
 SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS races,
        count(*) FILTER (WHERE a.final_position < b.final_position) AS a_ahead,
@@ -535,7 +556,7 @@ FROM r a JOIN r b ON a.season = b.season AND a.round = b.round AND a.constructor
  AND a.driver_id < b.driver_id
 GROUP BY a.season, a.constructor_id, a.driver_id, b.driver_id"""
 
-PODIUM_STREAKS_SQL = f"""WITH {CURRENT_CTES_SQL},
+PODIUM_STREAKS_SQL = f"""WITH {current_sql('results', ['race_date', 'final_position'])},
 o AS (SELECT driver_id, coalesce(final_position BETWEEN 1 AND 3, FALSE) AS podium,
              sum(CASE WHEN coalesce(final_position BETWEEN 1 AND 3, FALSE) THEN 0 ELSE 1 END)
                OVER (PARTITION BY driver_id ORDER BY race_date, season, round, constructor_id
@@ -544,7 +565,7 @@ o AS (SELECT driver_id, coalesce(final_position BETWEEN 1 AND 3, FALSE) AS podiu
 runs AS (SELECT driver_id, grp, count(*) AS run FROM o WHERE podium GROUP BY driver_id, grp)
 SELECT driver_id, sum(run)::BIGINT AS podiums, max(run)::INTEGER AS longest_streak FROM runs GROUP BY driver_id"""
 
-CUMULATIVE_POINTS_SQL = f"""WITH {CURRENT_CTES_SQL},
+CUMULATIVE_POINTS_SQL = f"""WITH {current_sql('results', ['race_date', 'points'])},
 per AS (SELECT season, driver_id, round, min(race_date) AS race_date, sum(CAST(points AS DOUBLE)) AS race_points
         FROM cur_results WHERE season IS NOT NULL AND race_date IS NOT NULL GROUP BY season, driver_id, round)
 SELECT season, driver_id, round, race_date, race_points,
@@ -552,7 +573,7 @@ SELECT season, driver_id, round, race_date, race_points,
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_points
 FROM per"""
 
-DRIVER_AGE_AT_DEBUT_SQL = f"""WITH {CURRENT_CTES_SQL},
+DRIVER_AGE_AT_DEBUT_SQL = f"""WITH {current_sql('results', ['race_date'])}, {current_sql('drivers', ['date_of_birth'])},
 debut AS (SELECT driver_id, min(race_date) AS debut_date FROM cur_results WHERE race_date IS NOT NULL GROUP BY driver_id),
 born AS (SELECT driver_id,
            CASE WHEN regexp_full_match(date_of_birth, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(date_of_birth, '%Y-%m-%d')::DATE
@@ -567,7 +588,7 @@ SELECT b.driver_id, b.birth_date, d.debut_date,
 FROM born b JOIN debut d ON b.driver_id = d.driver_id"""
 
 WINS_BY_NATIONALITY_REGION_SQL = WINS_BY_NATIONALITY_REGION_SQL.format(
-    ctes=CURRENT_CTES_SQL,
+    ctes=current_sql("results", ["final_position"]) + ", " + current_sql("drivers", ["nationality"]),
     pairs=", ".join(
         f"('{n}', '{region}')" for region, names in NATIONALITY_REGIONS.items() for n in names
     ),

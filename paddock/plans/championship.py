@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans import silver
+from paddock.session import ensure_checkpoint_dir
 
 
 def clinch_rounds_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
@@ -26,15 +27,18 @@ def clinch_rounds_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
     rows = results.select(*cols).unionByName(sprints.select(*cols)).where(
         F.col("season").isNotNull() & F.col("round").isNotNull()
     )
+    ensure_checkpoint_dir(results.sparkSession)
+    # Round totals are far smaller than the result rows and are read five
+    # times below; a reliable checkpoint keeps them from being recomputed.
     per_round = rows.groupBy("season", "round", "driver_id").agg(
         F.coalesce(F.sum("pts"), F.lit(0.0)).alias("round_points")
-    )
+    ).checkpoint()
     calendar = results.where(F.col("season").isNotNull() & F.col("round").isNotNull()).select("season", "round").union(
         per_round.select("season", "round")
     ).distinct()
     calendar = calendar.withColumn(
         "idx", F.row_number().over(Window.partitionBy("season").orderBy("round"))
-    )
+    ).checkpoint()
     seasons = calendar.groupBy("season").agg(F.max("idx").alias("rounds"))
     best_round = per_round.groupBy("season").agg(F.max("round_points").alias("max_round_points"))
 
@@ -50,7 +54,7 @@ def clinch_rounds_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
         F.explode(
             F.sequence(F.col("idx"), F.coalesce(F.col("next_idx") - 1, F.col("rounds")))
         ).alias("idx"),
-    )
+    ).checkpoint()
     lead = held.groupBy("season", "idx").agg(F.max(F.struct("total", "driver_id")).alias("top"))
     lead = lead.select("season", "idx", F.col("top.total").alias("leader_points"), F.col("top.driver_id").alias("leader"))
     chasers = (
@@ -88,6 +92,6 @@ def clinch_rounds_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
 def championship_clinch_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each season, the earliest round after which the points leader could not be caught."""
     return clinch_rounds_of(
-        silver.current_feed_rows(spark, tables_dir, "results"),
-        silver.current_feed_rows(spark, tables_dir, "sprints"),
+        silver.current_feed_rows(spark, tables_dir, "results", ["points"]),
+        silver.current_feed_rows(spark, tables_dir, "sprints", ["points"]),
     )

@@ -73,5 +73,5 @@ def fit_and_score(features: DataFrame, first_test_season: int = FIRST_TEST_SEASO
 
 def points_finish_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of a points finish for each race entry of the test seasons."""
-    current = silver.current_feed_rows(spark, tables_dir, "results")
+    current = silver.current_feed_rows(spark, tables_dir, "results", ["grid_position", "points"])
     return fit_and_score(features_of(current))

@@ -34,14 +34,28 @@ from paddock.sources.feeds import deliveries, read_feed
 
 
 def renamed(entity: Entity, rows: DataFrame) -> DataFrame:
-    """Delivered names to silver names; the driver name struct becomes ``driver_name``."""
-    if entity.name == "drivers":
+    """Delivered names to silver names; the driver name struct becomes ``driver_name``.
+
+    Only the delivered columns present are renamed, so a narrow projection
+    of a feed can be conformed too.
+    """
+    if entity.name == "drivers" and "name" in rows.columns:
         rows = rows.withColumn("driver_name", join_name("name.givenName", "name.familyName")).drop("name")
-    return rename_exact(rows, entity.renames).drop(*entity.dropped)
+    present = {k: v for k, v in entity.renames.items() if k in rows.columns}
+    return rename_exact(rows, present).drop(*entity.dropped)
 
 
 def standardised(entity: Entity, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({c: title_case(c) for c in entity.title_cased})
+    return rows.withColumns({c: title_case(c) for c in entity.title_cased if c in rows.columns})
+
+
+def delivered_columns(entity: Entity, columns: list[str]) -> list[str]:
+    """The delivered fields a list of silver columns is built from, in delivery order."""
+    back = {v: k for k, v in entity.renames.items()}
+    wanted = {back.get(c, c) for c in columns}
+    if "driver_name" in columns:
+        wanted.add("name")
+    return [f for f in entity.schema.fieldNames() if f in wanted]
 
 
 def conform(
@@ -62,21 +76,35 @@ def conform(
     return df.select(*entity.columns, *extra, "source_file", "ingestion_timestamp")
 
 
-def current_rows(entity: Entity, feed: DataFrame) -> DataFrame:
+def current_rows(entity: Entity, feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every key's latest delivered row over all batches, conformed as the keyed upsert stores it.
 
     Equal to the business columns of the upserted silver table after every
     batch is applied, computed in one grouped pass over the landing table.
+
+    With ``columns`` (silver names) only the key, ``batch_id`` and those
+    columns are read and returned, so the Parquet scan is pruned to them.
+    Among rows of a key's greatest batch the survivor is the greatest by
+    those columns in the entity's column order; any row of that batch is a
+    valid survivor, so the choice may depend on the columns asked for.
     """
-    df = feed.select(*entity.schema.fieldNames(), "batch_id", "source_file")
-    df = renamed(entity, df)
-    df = latest_per_key(df, entity.keys, version="batch_id")
-    return standardised(entity, df).select(*entity.columns, "batch_id", "source_file")
+    if columns is None:
+        keep = list(entity.columns)
+        extra = ["batch_id", "source_file"]
+    else:
+        keep = [c for c in entity.columns if c in entity.keys or c in columns]
+        extra = ["batch_id"]
+    delivered = delivered_columns(entity, keep)
+    df = renamed(entity, feed.select(*delivered, *extra))
+    df = latest_per_key(df.select(*keep, *extra), entity.keys, version="batch_id")
+    return standardised(entity, df).select(*keep, *extra)
 
 
-def current_feed_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def current_feed_rows(
+    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
+) -> DataFrame:
     entity = ENTITIES[name]
-    return current_rows(entity, read_feed(spark, tables_dir, entity.feed))
+    return current_rows(entity, read_feed(spark, tables_dir, entity.feed), columns)
 
 
 # ---------------------------------------------------------------- one delivery
