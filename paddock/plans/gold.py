@@ -157,3 +157,36 @@ def current_session_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = silver.current_feed_rows(spark, tables_dir, "results")
     sprints = silver.current_feed_rows(spark, tables_dir, "sprints")
     return session_fact(results, sprints, keep=("batch_id",))
+
+
+# ---------------------------------------------------------------- dimensions over every delivery
+
+
+def _upserted(lh: Lakehouse, tables_dir: str, name: str) -> DataFrame:
+    entity = ENTITIES[name]
+    return lh.spark.table(silver.apply_batches(lh, entity, read_feed(lh.spark, tables_dir, entity.feed)))
+
+
+def dim_races_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race dimension over the upserted races and circuits, every delivery applied."""
+    lh = Lakehouse.fresh(spark, "dim_races_current")
+    loaded = run_all({n: (lambda n=n: _upserted(lh, tables_dir, n)) for n in ("races", "circuits")})
+    table = lh.table("gold", "dim_races_current")
+    write_table(races_dimension(loaded["races"], loaded["circuits"]), table)
+    return spark.table(table)
+
+
+def dim_constructors_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constructor dimension over the upserted constructors, every delivery applied."""
+    lh = Lakehouse.fresh(spark, "dim_constructors_current")
+    table = lh.table("gold", "dim_constructors_current")
+    write_table(constructors_dimension(_upserted(lh, tables_dir, "constructors"), spark.table(build_lookup(lh))), table)
+    return spark.table(table)
+
+
+def dim_drivers_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver dimension over the upserted drivers, every delivery applied."""
+    lh = Lakehouse.fresh(spark, "dim_drivers_current")
+    table = lh.table("gold", "dim_drivers_current")
+    write_table(drivers_dimension(_upserted(lh, tables_dir, "drivers"), spark.table(build_lookup(lh))), table)
+    return spark.table(table)
