@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.bronze import read_landing
 from paddock.plans.entities import CIRCUITS, CONSTRUCTORS, RESULTS, SPRINTS
-from paddock.sources.lines import drift_conditions, judge_lines
+from paddock.sources.lines import drift_conditions, judge_lines, parsed_lines
 
 
 def _landing(files: dict[str, str]) -> str:
@@ -82,7 +82,7 @@ def test_line_verdicts(spark):
 
 def test_drift_conditions(spark):
     df = spark.createDataFrame([(line,) for line, _ in LINES], "line string")
-    counts = {(r.field, r.kind): r["count"] for r in drift_conditions(df).groupBy("field", "kind").count().collect()}
+    counts = {(r.field, r.kind): r["count"] for r in drift_conditions(parsed_lines(df)).groupBy("field", "kind").count().collect()}
     assert counts[("fastestLapTime", "unknown")] == 1
     assert counts[("round", "mistyped")] == 4
     assert counts[("points", "mistyped")] == 1
