@@ -77,9 +77,7 @@ def podium_streaks_of(results: DataFrame) -> DataFrame:
         F.coalesce(_is_podium(), F.lit(False)).alias("podium"),
     )
     order = Window.partitionBy("driver_id").orderBy("race_date", "season", "round", "constructor_id")
-    islands = rows.withColumn("n", F.row_number().over(order)).withColumn(
-        "non_podiums_before", F.sum(F.when(F.col("podium"), 0).otherwise(1)).over(order)
-    )
+    islands = rows.withColumn("non_podiums_before", F.sum(F.when(F.col("podium"), 0).otherwise(1)).over(order))
     runs = (
         islands.where("podium")
         .groupBy("driver_id", "non_podiums_before")

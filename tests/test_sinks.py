@@ -108,3 +108,12 @@ def test_keep_one_per_key_groups_null_keys(spark):
     df = spark.createDataFrame([("1", "x"), ("1", "y"), (None, "p"), (None, "q")], "k string, v string")
     out = sorted(((r.k or ""), r.v) for r in keep_one_per_key(df, ["k"]).collect())
     assert out == [("", "q"), ("1", "y")]
+
+
+def test_failed_batch_load_keeps_the_old_batch(spark, lh):
+    t = lh.table("bronze", "u")
+    replace_batch(_rows(spark, [("a", "1"), ("b", "2")]), t, "2025-01")
+    failing = _rows(spark, [("c", "3")]).withColumn("locality", F.raise_error("boom").cast("string"))
+    with pytest.raises(Exception):
+        replace_batch(failing, t, "2025-01")
+    assert sorted(r.circuit_id for r in spark.table(t).collect()) == ["a", "b"]
