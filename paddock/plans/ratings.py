@@ -48,26 +48,27 @@ def race_scores_of(results: DataFrame) -> DataFrame:
 
 
 def rate_season(scores: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Apply one season's races to ``ratings`` (driver_id, rating, races)."""
+    """Apply one season's races to ``ratings`` (driver_id, rating, races, last_season)."""
     entries = scores.join(ratings.select("driver_id", "rating"), "driver_id", "left").withColumn(
         "rating", F.coalesce(F.col("rating"), F.lit(START_RATING))
     )
-    field = entries.groupBy("season", "round").agg(F.sum("rating").alias("field_sum"))
-    expected = 1.0 / (
-        1.0 + F.pow(F.lit(10.0), ((F.col("field_sum") - F.col("rating")) / (F.col("n") - 1) - F.col("rating")) / SCALE)
-    )
-    change = entries.join(field, ["season", "round"]).groupBy("driver_id").agg(
-        F.sum(K_FACTOR * (F.col("actual") - expected)).alias("change"),
-        F.count(F.lit(1)).alias("new_races"),
-        F.max("season").alias("season"),
-    )
-    merged = ratings.join(change, "driver_id", "full")
-    return merged.select(
+    field_sum = F.sum("rating").over(Window.partitionBy("season", "round"))
+    others = (field_sum - F.col("rating")) / (F.col("n") - 1)
+    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (others - F.col("rating")) / SCALE))
+    changes = entries.select(
         "driver_id",
-        (F.coalesce(F.col("rating"), F.lit(START_RATING)) + F.coalesce(F.col("change"), F.lit(0.0))).alias("rating"),
-        (F.coalesce(F.col("races"), F.lit(0)) + F.coalesce(F.col("new_races"), F.lit(0))).alias("races"),
-        F.coalesce(F.col("season"), F.col("last_season")).alias("last_season"),
+        F.lit(None).cast("double").alias("rating"),
+        (K_FACTOR * (F.col("actual") - expected)).alias("change"),
+        F.lit(1).cast("bigint").alias("races"),
+        F.col("season").alias("last_season"),
+    )
+    current = ratings.select("driver_id", "rating", F.lit(0.0).alias("change"), "races", "last_season")
+    merged = current.unionByName(changes).groupBy("driver_id").agg(
+        (F.coalesce(F.max("rating"), F.lit(START_RATING)) + F.sum("change")).alias("rating"),
+        F.sum("races").alias("races"),
+        F.max("last_season").alias("last_season"),
     )
+    return merged
 
 
 def ratings_of(lh: Lakehouse, results: DataFrame) -> DataFrame:
