@@ -119,12 +119,31 @@ def dq_orphan_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_races_of(read_feed(spark, tables_dir, "race_feed"), read_feed(spark, tables_dir, "circuit_feed"))
 
 
-def _orphans(rows: DataFrame, name: str, reference: str, cols: list[str], known: DataFrame) -> DataFrame:
-    checked = rows.where(key_present(cols)).select(*cols)
-    marked = checked.join(known.withColumn("_known", F.lit(True)), cols, "left")
-    return marked.agg(
-        F.count(F.lit(1)).alias("checked_rows"), F.count_if(F.col("_known").isNull()).alias("orphan_rows")
-    ).select(F.lit(name).alias("feed"), F.lit(reference).alias("reference"), "checked_rows", "orphan_rows")
+def orphans_of(rows: DataFrame, name: str, known: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
+    """Checked and orphan rows of one feed against every reference, in one pass over the feed.
+
+    Each reference key set is de-duplicated before it is joined, so no feed
+    row is repeated; a row whose reference columns hold a NULL is not checked.
+    """
+    cols = sorted({c for ref_cols, _ in known.values() for c in ref_cols})
+    marked = rows.select(*cols)
+    for ref, (ref_cols, keys) in known.items():
+        marked = marked.join(keys.withColumn(f"_known_{ref}", F.lit(True)), ref_cols, "left")
+    counts = []
+    for ref, (ref_cols, _) in known.items():
+        checked = key_present(ref_cols)
+        counts += [
+            F.count_if(checked).alias(f"checked_{ref}"),
+            F.count_if(checked & F.col(f"_known_{ref}").isNull()).alias(f"orphan_{ref}"),
+        ]
+    wide = marked.agg(*counts)
+    per_ref = F.array(
+        *[
+            F.struct(F.lit(ref).alias("reference"), F.col(f"checked_{ref}").alias("checked_rows"), F.col(f"orphan_{ref}").alias("orphan_rows"))
+            for ref in known
+        ]
+    )
+    return wide.select(F.explode(per_ref).alias("r")).select(F.lit(name).alias("feed"), "r.*")
 
 
 def dq_orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,13 +153,8 @@ def dq_orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         "constructor": (["constructorId"], read_feed(spark, tables_dir, "constructor_feed")),
         "race": (["season", "round"], read_feed(spark, tables_dir, "race_feed")),
     }
-    known = {r: df.where(key_present(c)).select(*c).distinct() for r, (c, df) in refs.items()}
-    frames = []
-    for name in SESSION_FEEDS:
-        rows = read_feed(spark, tables_dir, name)
-        for ref, (cols, _) in refs.items():
-            frames.append(_orphans(rows, name, ref, cols, known[ref]))
-    return _union(frames)
+    known = {r: (c, df.where(key_present(c)).select(*c).distinct()) for r, (c, df) in refs.items()}
+    return _union([orphans_of(read_feed(spark, tables_dir, n), n, known) for n in SESSION_FEEDS])
 
 
 def position_text_mismatch_of(feed: DataFrame, name: str) -> DataFrame:
