@@ -98,10 +98,16 @@ def _one_delivery_silver(lh: Lakehouse, tables_dir: str, name: str, batch_id: st
 def dim_races(spark: SparkSession, tables_dir: str, batch_id: str = "2025-01") -> DataFrame:
     """Race dimension: silver races of one delivery joined to the upserted silver circuits."""
     lh = Lakehouse.fresh(spark, "dim_races")
-    races = _one_delivery_silver(lh, tables_dir, "races", batch_id)
-    circuits_table = silver.apply_batches(lh, ENTITIES["circuits"], read_feed(spark, tables_dir, "circuit_feed"))
+    for layer in ("bronze", "silver", "ops"):
+        lh.database(layer)
+    loaded = run_all(
+        {
+            "races": lambda: _one_delivery_silver(lh, tables_dir, "races", batch_id),
+            "circuits": lambda: _upserted(lh, tables_dir, "circuits"),
+        }
+    )
     table = lh.table("gold", "dim_races")
-    write_table(races_dimension(races, spark.table(circuits_table)), table)
+    write_table(races_dimension(loaded["races"], loaded["circuits"]), table)
     return spark.table(table)
 
 
@@ -128,10 +134,11 @@ def dim_drivers(spark: SparkSession, tables_dir: str, batch_id: str = "2025-01")
 def fact_session_results(spark: SparkSession, tables_dir: str, batch_id: str = "2025-01") -> DataFrame:
     """Session results fact over the silver results and sprints of one delivery."""
     lh = Lakehouse.fresh(spark, "fact_session_results")
-    results = _one_delivery_silver(lh, tables_dir, "results", batch_id)
-    sprints = _one_delivery_silver(lh, tables_dir, "sprints", batch_id)
+    for layer in ("bronze", "silver", "ops"):
+        lh.database(layer)
+    loaded = run_all({n: (lambda n=n: _one_delivery_silver(lh, tables_dir, n, batch_id)) for n in ("results", "sprints")})
     table = lh.table("gold", "fact_session_results")
-    write_table(session_fact(results, sprints), table)
+    write_table(session_fact(loaded["results"], loaded["sprints"]), table)
     return spark.table(table)
 
 
