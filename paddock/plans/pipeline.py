@@ -78,9 +78,13 @@ _NEEDS = {
 
 
 def run_incremental(
-    lh: Lakehouse, tables_dir: str, batch_id: str, entities: Iterable[str] = ORDER
+    lh: Lakehouse, tables_dir: str, batch_id: str, entities: Iterable[str] = ORDER, rebuild_gold: bool = True
 ) -> list[str]:
-    """Apply one delivery of the chosen entities by batch replacement and keyed upsert, then rebuild gold."""
+    """Apply one delivery of the chosen entities by batch replacement and keyed upsert, then rebuild gold.
+
+    ``rebuild_gold=False`` skips the gold rebuild, for catching up on several
+    deliveries and rebuilding once after the last.
+    """
     spark = lh.spark
     for layer in lh.LAYERS:
         lh.database(layer)
@@ -92,6 +96,8 @@ def run_incremental(
 
     loaded = run_all({name: (lambda name=name: apply(name)) for name in entities})
     written = [loaded[name] for name in entities]
+    if not rebuild_gold:
+        return written
     current = {
         name: lh.table("silver", silver.current_table(ENTITIES[name]))
         for name in ORDER
@@ -113,7 +119,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, batch_id: str = "2025-01"
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every delivery of every entity in landing order by keyed upsert, rebuilding gold after each."""
+    """Catch up on every delivery of every entity in landing order by keyed upsert, then rebuild gold once."""
     lh = Lakehouse.fresh(spark, "incremental_refresh")
     delivered = {
         name: dict(deliveries(read_feed(spark, tables_dir, ENTITIES[name].feed))) for name in ORDER
@@ -123,7 +129,8 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         for b, landed in per_entity.items():
             first_landed[b] = min(first_landed.get(b, landed), landed)
     applied: list[str] = []
-    for batch_id in sorted(first_landed, key=lambda b: (first_landed[b], b)):
+    in_order = sorted(first_landed, key=lambda b: (first_landed[b], b))
+    for i, batch_id in enumerate(in_order, start=1):
         entities = [n for n in ORDER if batch_id in delivered[n]]
-        applied += run_incremental(lh, tables_dir, batch_id, entities)
+        applied += run_incremental(lh, tables_dir, batch_id, entities, rebuild_gold=i == len(in_order))
     return run_report(spark, applied)
