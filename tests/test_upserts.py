@@ -43,3 +43,33 @@ def test_upsert_rewrites_only_touched_seasons(spark, sf001):
     table = silver.apply_batches(lh, entity, feed)
     plan = spark.table(table).where(F.col("season") == 1990)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "season" in plan
+
+
+@pytest.mark.parametrize("name", ["results", "circuits"])
+def test_each_key_ends_with_its_greatest_batch(spark, sf001, name):
+    from tests.compare import duck
+
+    entity = ENTITIES[name]
+    lh = Lakehouse.fresh(spark, "test_greatest")
+    table = silver.apply_batches(lh, entity, read_feed(spark, sf001, entity.feed))
+    keys = list(entity.keys)
+    got = sorted(tuple(r) for r in spark.table(table).select(*keys, "batch_id").collect())
+    delivered = list(entity.delivered_keys)
+    present = " AND ".join(f"{k} IS NOT NULL" for k in delivered)
+    sql = f"SELECT {', '.join(delivered)}, max(batch_id) FROM {entity.feed} WHERE {present} GROUP BY ALL"
+    want = sorted(tuple(r) for r in duck(sf001).execute(sql).fetchall())
+    assert got == want
+
+
+def test_hot_key_keeps_one_row(spark):
+    from paddock.operators.conform import keep_one_per_key
+
+    # made-up rows: one key holds most of the data
+    hot = [("hot", i % 7, f"v{i}") for i in range(20000)]
+    cold = [(f"k{i}", 0, "x") for i in range(500)]
+    df = spark.createDataFrame(hot + cold, "k string, n int, v string").repartition(8)
+    out = keep_one_per_key(df, ["k"], prefer=["n"])
+    assert out.count() == 501
+    assert out.where("k = 'hot'").first()["n"] == 6
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
