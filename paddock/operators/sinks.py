@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.session import ensure_checkpoint_dir
 from paddock.sources.files import check_batch_id
 
 STAGING = "__staging"
@@ -138,6 +139,11 @@ def replace_batch(df: DataFrame, table: str, batch_id: str, column: str = "batch
     overwrite_partitions(stamped, table)
 
 
+def _values(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column in ``df`` (one per partition, so a short list)."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 def upsert(
     source: DataFrame,
     table: str,
@@ -156,8 +162,9 @@ def upsert(
     stored row is kept.  Nothing is deleted.  ``created`` is set on insert and
     kept on update; ``updated`` is set whenever the source row is taken.
 
-    With ``partition_by`` (a key column) only the partitions the source
-    touches are read, merged and rewritten.
+    With ``partition_by`` (a key column) only the partitions holding rows
+    that change are read, merged and rewritten; a delivery that changes no
+    row writes nothing.
     """
     spark = source.sparkSession
     keys = list(keys)
@@ -177,9 +184,29 @@ def upsert(
     if diff:
         raise SchemaConflict(f"{table}: " + "; ".join(diff))
 
+    # Only delivered rows that change something are merged: new keys, or
+    # versions not older than the stored one.  Finding them reads just the key
+    # and version columns of the partitions the delivery names; the changing
+    # rows (at most the delivery) are checkpointed, and only the partitions
+    # holding them are rewritten.  A stale delivery rewrites nothing.
+    ensure_checkpoint_dir(spark)
+    stored = target
     if partition_by:
-        touched = source.select(partition_by).distinct()
-        target = target.join(touched, partition_by, "left_semi")
+        stored = stored.where(F.col(partition_by).isin(_values(source, partition_by)))
+    stored = stored.select(*keys, F.col(version).alias("t__version"))
+    source = (
+        source.join(stored, keys, "left")
+        .where(F.col("t__version").isNull() | (F.col(version) >= F.col("t__version")))
+        .drop("t__version")
+        .checkpoint()
+    )
+    if partition_by:
+        touched = _values(source, partition_by)
+        if not touched:
+            return
+        target = target.where(F.col(partition_by).isin(touched))
+    elif source.isEmpty():
+        return
 
     values = [c for c in source.columns if c not in keys]
     src = source.select(
