@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from paddock.plans.bronze import read_landing
 from paddock.plans.entities import CIRCUITS, CONSTRUCTORS, RESULTS, SPRINTS
