@@ -56,6 +56,24 @@ def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return career_summary_of(_current(spark, tables_dir, "results", ["points", "final_position"]))
 
 
+def constructor_career_of(results: DataFrame) -> DataFrame:
+    return results.groupBy("constructor_id").agg(
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("driver_id").alias("drivers"),
+        F.count_if(_is_win()).alias("wins"),
+        F.count_if(_is_podium()).alias("podiums"),
+        F.sum(_points()).alias("points"),
+        F.count_if(F.col("final_position").isNull()).alias("not_classified"),
+    )
+
+
+def constructor_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each constructor's span, entries, distinct drivers, wins, podiums, points and non-classified finishes."""
+    return constructor_career_of(_current(spark, tables_dir, "results", ["points", "final_position"]))
+
+
 def first_win_of(results: DataFrame) -> DataFrame:
     wins = results.where(_is_win() & F.col("race_date").isNotNull())
     first = wins.groupBy("driver_id").agg(F.min(F.struct("race_date", "season", "round")).alias("w"))
@@ -462,6 +480,15 @@ SELECT driver_id, min(season) AS first_season, max(season) AS last_season, count
        count(*) FILTER (WHERE final_position IS NULL) AS not_classified
 FROM cur_results GROUP BY driver_id"""
 
+CONSTRUCTOR_CAREER_SUMMARY_SQL = f"""WITH {current_sql('results', ['points', 'final_position'])}
+SELECT constructor_id, min(season) AS first_season, max(season) AS last_season, count(*) AS entries,
+       count(DISTINCT driver_id) AS drivers,
+       count(*) FILTER (WHERE final_position = 1) AS wins,
+       count(*) FILTER (WHERE final_position BETWEEN 1 AND 3) AS podiums,
+       sum(CAST(points AS DOUBLE)) AS points,
+       count(*) FILTER (WHERE final_position IS NULL) AS not_classified
+FROM cur_results GROUP BY constructor_id"""
+
 FIRST_WIN_PER_DRIVER_SQL = f"""WITH {current_sql('results', ['race_date', 'final_position'])}
 SELECT driver_id, season, round, race_date FROM (
   SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY race_date, season, round) AS k
