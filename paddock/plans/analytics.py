@@ -374,6 +374,32 @@ def podiums_by_country_of(results: DataFrame, races: DataFrame, circuits: DataFr
     )
 
 
+def circuit_winners_of(results: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Per circuit, the driver or drivers with the most race wins there (ties kept).
+
+    Wins are counted per (circuit, driver) first, so the ranking window sees
+    one row per winning driver of a circuit.
+    """
+    wins = results.where(_is_win()).select("season", "round", "driver_id")
+    where = races.select("season", "round", "circuit_id").join(
+        circuits.select("circuit_id", "circuit_name"), "circuit_id", "inner"
+    )
+    per = wins.join(where, ["season", "round"], "inner").groupBy("circuit_id", "circuit_name", "driver_id").agg(
+        F.count(F.lit(1)).alias("wins")
+    )
+    best = Window.partitionBy("circuit_id").orderBy(F.col("wins").desc())
+    return per.withColumn("_r", F.rank().over(best)).where(F.col("_r") == 1).drop("_r")
+
+
+def circuit_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each circuit's most successful race winners, with their win counts there."""
+    return circuit_winners_of(
+        _current(spark, tables_dir, "results", ["final_position"]),
+        _current(spark, tables_dir, "races", ["circuit_id"]),
+        _current(spark, tables_dir, "circuits", ["circuit_name"]),
+    )
+
+
 def podiums_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races held and podium finishes per circuit country."""
     return podiums_by_country_of(
@@ -567,6 +593,15 @@ SELECT c.country, count(DISTINCT (r.season, r.round)) AS races,
 FROM cur_results r JOIN cur_races ra ON r.season = ra.season AND r.round = ra.round
 JOIN cur_circuits c ON ra.circuit_id = c.circuit_id GROUP BY c.country"""
 
+CIRCUIT_WINNERS_SQL = f"""WITH {current_sql('results', ['final_position'])}, {current_sql('races', ['circuit_id'])},
+{current_sql('circuits', ['circuit_name'])},
+per AS (SELECT c.circuit_id, c.circuit_name, r.driver_id, count(*) AS wins
+        FROM cur_results r JOIN cur_races ra ON r.season = ra.season AND r.round = ra.round
+        JOIN cur_circuits c ON ra.circuit_id = c.circuit_id
+        WHERE r.final_position = 1 GROUP BY ALL)
+SELECT circuit_id, circuit_name, driver_id, wins FROM per
+QUALIFY rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC) = 1"""
+
 CIRCUIT_USAGE_SQL = f"""WITH {current_sql('races', ['circuit_id'])}, {current_sql('circuits', ['circuit_name'])}
 SELECT c.circuit_id, c.circuit_name,
        count(DISTINCT (ra.season, ra.round)) AS races, min(ra.season) AS first_season, max(ra.season) AS last_season
