@@ -155,6 +155,28 @@ def driver_age_at_debut(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- seasons and races
 
 
+def season_summary_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
+    """Per season over current race and sprint rows: rounds, entries, drivers, constructors, points."""
+    cols = ["season", "round", "constructor_id", "driver_id", _points().alias("pts")]
+    both = results.select(*cols, F.lit(True).alias("race")).unionByName(sprints.select(*cols, F.lit(False).alias("race")))
+    return both.where(F.col("season").isNotNull()).groupBy("season").agg(
+        F.count_distinct(F.when(F.col("race"), F.col("round"))).alias("race_rounds"),
+        F.count_distinct(F.when(~F.col("race"), F.col("round"))).alias("sprint_rounds"),
+        F.count_if(F.col("race")).alias("race_entries"),
+        F.count_if(~F.col("race")).alias("sprint_entries"),
+        F.count_distinct("driver_id").alias("drivers"),
+        F.count_distinct("constructor_id").alias("constructors"),
+        F.coalesce(F.sum("pts"), F.lit(0.0)).alias("points_awarded"),
+    )
+
+
+def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season at a glance: race and sprint rounds and entries, drivers, constructors, points awarded."""
+    return season_summary_of(
+        _current(spark, tables_dir, "results", ["points"]), _current(spark, tables_dir, "sprints", ["points"])
+    )
+
+
 def pole_conversion_of(results: DataFrame) -> DataFrame:
     per_season = results.where(F.col("season").isNotNull()).groupBy("season").agg(
         F.count_if(F.col("grid_position") == 1).alias("poles"),
@@ -520,6 +542,17 @@ SELECT driver_id, season, round, race_date FROM (
   SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY race_date, season, round) AS k
   FROM cur_results WHERE final_position = 1 AND race_date IS NOT NULL) WHERE k = 1"""
 
+SEASON_SUMMARY_SQL = f"""WITH {_both_sql(["points"], ["points"])}
+SELECT season,
+       count(DISTINCT CASE WHEN race THEN round END) AS race_rounds,
+       count(DISTINCT CASE WHEN NOT race THEN round END) AS sprint_rounds,
+       count(*) FILTER (WHERE race) AS race_entries,
+       count(*) FILTER (WHERE NOT race) AS sprint_entries,
+       count(DISTINCT driver_id) AS drivers,
+       count(DISTINCT constructor_id) AS constructors,
+       coalesce(sum(CAST(points AS DOUBLE)), 0) AS points_awarded
+FROM both_sessions WHERE season IS NOT NULL GROUP BY season"""
+
 POLE_CONVERSION_SQL = f"""WITH {current_sql('results', ['grid_position', 'final_position'])}
 SELECT season, count(*) FILTER (WHERE grid_position = 1) AS poles,
        count(*) FILTER (WHERE grid_position = 1 AND final_position = 1) AS pole_wins,
