@@ -64,13 +64,14 @@ def conform(
     """Conform bronze rows of one delivery (columns: delivered fields and lineage, maybe ``batch_id``)."""
     key_filter = entity.key_filter if key_filter is None else key_filter
     dedup = dedup or entity.dedup
+    if dedup == "row":
+        # Exact copies are equal in every delivered column, dropped ones (url) included.
+        rows = drop_exact_copies(rows, [c for c in rows.columns if c != "ingestion_timestamp"])
     df = renamed(entity, rows)
     if key_filter:
         df = drop_null_keys(df, entity.keys)
     if dedup == "key":
         df = keep_one_per_key(df, entity.keys, prefer=[c for c in ("batch_id",) if c in df.columns])
-    elif dedup == "row":
-        df = drop_exact_copies(df, [c for c in df.columns if c != "ingestion_timestamp"])
     df = standardised(entity, df)
     extra = [c for c in ("batch_id",) if c in df.columns]
     return df.select(*entity.columns, *extra, "source_file", "ingestion_timestamp")

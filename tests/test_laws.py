@@ -35,7 +35,11 @@ def test_bronze_sprints_reads_one_delivery(spark, sf001):
     _same_multiset(bronze.bronze_sprints(spark, sf001), sql, sf001, cols)
 
 
-def test_silver_results_removes_exact_copies_only(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_silver_results_removes_exact_copies_only(spark, which):
+    from tests.conftest import tables_root
+
+    sf001 = f"{tables_root()}/{which}"
     got = silver.silver_results(spark, sf001).count()
     want = duck(sf001).execute(
         f"SELECT count(*) FROM (SELECT DISTINCT {RESULT_FIELDS}, source_file FROM result_feed WHERE batch_id = '2025-01' "
