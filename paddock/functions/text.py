@@ -20,3 +20,8 @@ def title_case(c: Column | str) -> Column:
 def join_name(*parts: Column | str, sep: str = " ") -> Column:
     """Join name parts with ``sep``, skipping NULL parts; all NULL gives the empty string."""
     return F.concat_ws(sep, *[F.col(p) if isinstance(p, str) else p for p in parts])
+
+
+# The same rule in DuckDB SQL, for reference queries: lower-case, then upper-case
+# the first letter after each space.
+TITLE_CASE_SQL = "array_to_string(list_transform(string_split(lower({v}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"

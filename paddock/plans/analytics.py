@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import parse_mixed_date, whole_years_between
+from paddock.functions.text import TITLE_CASE_SQL
 from paddock.operators.lookup import add_lookup
 from paddock.plans import gold, silver
 from paddock.plans.entities import ENTITIES, NATIONALITY_REGIONS
@@ -466,8 +467,6 @@ def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 # rows that differ, the jobs keep the row that is greatest column by column
 # (NULL lowest); the SQL below ranks the same way.
 
-# Spark's initcap rule in DuckDB: lower-case, then upper-case the first letter after each space.
-TITLE_CASE_SQL = "array_to_string(list_transform(string_split(lower({v}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"
 
 
 # SQL spelling of each silver column, as computed from the delivered fields.

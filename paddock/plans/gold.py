@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.flags import outcome_flags
+from paddock.functions.text import TITLE_CASE_SQL
 from paddock.operators.lookup import add_lookup
 from paddock.operators.sinks import write_table
 from paddock.plans import bronze, silver
@@ -197,3 +198,73 @@ def dim_drivers_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = lh.table("gold", "dim_drivers_current")
     write_table(drivers_dimension(_upserted(lh, tables_dir, "drivers"), spark.table(build_lookup(lh))), table)
     return spark.table(table)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the gold jobs return for delivery 2025-01, over the landing tables.
+# Where a key holds differing rows the jobs keep the greatest row column by
+# column (NULL lowest); the SQL ranks the same way.
+
+_REGIONS_SQL = "regions AS (SELECT * FROM (VALUES {pairs}) AS t(nationality, region))".format(
+    pairs=", ".join(f"('{n}', '{r}')" for r, names in NATIONALITY_REGIONS.items() for n in names)
+)
+_KEYS_PRESENT = "season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL"
+_FLAGS_SQL = (
+    "position = 1 AS is_win, position BETWEEN 1 AND 3 AS is_podium, points > 0 AS has_points"
+)
+_FACT_SELECT = (
+    "round, season, constructorId AS constructor_id, driverId AS driver_id, grid AS grid_position, "
+    "laps AS completed_laps, number AS car_number, points, position AS final_position, "
+    "positionText AS final_position_text, status"
+)
+
+DIM_CONSTRUCTORS_SQL = f"""WITH s AS (
+  SELECT constructorId AS constructor_id, name AS constructor_name, {TITLE_CASE_SQL.format(v="nationality")} AS nationality
+  FROM (SELECT *, row_number() OVER (PARTITION BY constructorId
+          ORDER BY name DESC NULLS LAST, nationality DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM constructor_feed WHERE batch_id = '2025-01') WHERE rn = 1),
+{_REGIONS_SQL}
+SELECT s.constructor_id, s.constructor_name, s.nationality, r.region AS nationality_region
+FROM s LEFT JOIN regions r ON s.nationality = r.nationality"""
+
+DIM_DRIVERS_SQL = f"""WITH s AS (
+  SELECT driverId AS driver_id, concat_ws(' ', name.givenName, name.familyName) AS driver_name,
+         dateOfBirth AS date_of_birth, {TITLE_CASE_SQL.format(v="nationality")} AS nationality
+  FROM (SELECT *, row_number() OVER (PARTITION BY driverId
+          ORDER BY dateOfBirth DESC NULLS LAST, nationality DESC NULLS LAST, source_file DESC NULLS LAST,
+                   concat_ws(' ', name.givenName, name.familyName) DESC NULLS LAST) AS rn
+        FROM driver_feed WHERE batch_id = '2025-01') WHERE rn = 1),
+{_REGIONS_SQL}
+SELECT s.driver_id, s.driver_name, s.date_of_birth, s.nationality, r.region AS nationality_region
+FROM s LEFT JOIN regions r ON s.nationality = r.nationality"""
+
+DIM_RACES_SQL = f"""WITH races AS (
+  SELECT season, round, raceName, date, circuitId
+  FROM (SELECT *, row_number() OVER (PARTITION BY season, round
+          ORDER BY raceName DESC NULLS LAST, date DESC NULLS LAST, circuitId DESC NULLS LAST,
+                   source_file DESC NULLS LAST) AS rn
+        FROM race_feed WHERE batch_id = '2025-01') WHERE rn = 1),
+circuits AS (
+  SELECT circuitId, circuitName, locality, country
+  FROM (SELECT *, row_number() OVER (PARTITION BY circuitId
+          ORDER BY batch_id DESC, circuitName DESC NULLS LAST, lat DESC NULLS LAST, long DESC NULLS LAST,
+                   locality DESC NULLS LAST, country DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM circuit_feed WHERE circuitId IS NOT NULL) WHERE rn = 1)
+SELECT r.season, r.round, {TITLE_CASE_SQL.format(v="r.raceName")} AS race_name, r.date AS race_date,
+       {TITLE_CASE_SQL.format(v="c.circuitName")} AS circuit_name, {TITLE_CASE_SQL.format(v="c.locality")} AS locality,
+       c.country
+FROM races r JOIN circuits c ON r.circuitId = c.circuitId"""
+
+FACT_SESSION_RESULTS_SQL = f"""WITH race AS (
+  SELECT DISTINCT date, raceName, round, season, url, constructorId, driverId, grid, laps, number, points,
+         position, positionText, status, source_file
+  FROM result_feed WHERE batch_id = '2025-01' AND {_KEYS_PRESENT}),
+sprint AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season, round, constructorId, driverId
+          ORDER BY date DESC NULLS LAST, raceName DESC NULLS LAST, grid DESC NULLS LAST, laps DESC NULLS LAST,
+                   number DESC NULLS LAST, points DESC NULLS LAST, position DESC NULLS LAST,
+                   positionText DESC NULLS LAST, status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM sprint_feed WHERE batch_id = '2025-01' AND {_KEYS_PRESENT}) WHERE rn = 1)
+SELECT {_FACT_SELECT}, 'RACE' AS session_type, {_FLAGS_SQL} FROM race
+UNION ALL
+SELECT {_FACT_SELECT}, 'SPRINT' AS session_type, {_FLAGS_SQL} FROM sprint"""
