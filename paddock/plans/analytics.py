@@ -17,6 +17,7 @@ from paddock.functions.dates import parse_mixed_date, whole_years_between
 from paddock.functions.text import TITLE_CASE_SQL
 from paddock.operators.lookup import add_lookup
 from paddock.plans import gold, silver
+from paddock.plans.silver import current_sql
 from paddock.plans.entities import ENTITIES, NATIONALITY_REGIONS
 
 
@@ -469,41 +470,6 @@ def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# SQL spelling of each silver column, as computed from the delivered fields.
-_SQL_SOURCE = {
-    "race_date": "date", "race_name": "raceName", "constructor_id": "constructorId", "driver_id": "driverId",
-    "grid_position": "grid", "completed_laps": "laps", "car_number": "number", "final_position": "position",
-    "final_position_text": "positionText", "circuit_id": "circuitId", "circuit_name": "circuitName",
-    "latitude": "lat", "longitude": "long", "constructor_name": "name", "date_of_birth": "dateOfBirth",
-    "driver_name": "concat_ws(' ', name.givenName, name.familyName)",
-}
-
-
-def current_sql(name: str, columns: list[str]) -> str:
-    """A ``cur_<name>`` CTE: each key's row from its greatest batch, ranked as ``current_rows`` ranks.
-
-    Rows of the winning batch are ordered by the requested columns in the
-    entity's column order, greatest first and NULL lowest, then title case is
-    applied, exactly as the DataFrame code does.
-    """
-    entity = ENTITIES[name]
-    keep = [c for c in entity.columns if c in entity.keys or c in columns]
-
-    def src(c: str) -> str:
-        return _SQL_SOURCE.get(c, c)
-
-    rank = "".join(f", {src(c)} DESC NULLS LAST" for c in keep if c not in entity.keys)
-    shown = ", ".join(
-        (TITLE_CASE_SQL.format(v=src(c)) if c in entity.title_cased else src(c)) + f" AS {c}" for c in keep
-    )
-    keys = ", ".join(src(k) for k in entity.keys)
-    present = " AND ".join(f"{src(k)} IS NOT NULL" for k in entity.keys)
-    return (
-        f"cur_{name} AS (SELECT {shown}, batch_id FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
-        f"ORDER BY batch_id DESC{rank}) AS rn FROM {entity.feed} WHERE {present}) WHERE rn = 1)"
-    )
-
-
 def _both_sql(result_columns: list[str], sprint_columns: list[str]) -> str:
     """Current race and sprint rows side by side, tagged ``race``."""
     cols = ["season", "round", "constructor_id", "driver_id", "points", "final_position"]

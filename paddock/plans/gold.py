@@ -268,3 +268,21 @@ sprint AS (
 SELECT {_FACT_SELECT}, 'RACE' AS session_type, {_FLAGS_SQL} FROM race
 UNION ALL
 SELECT {_FACT_SELECT}, 'SPRINT' AS session_type, {_FLAGS_SQL} FROM sprint"""
+
+_CURRENT_FACT_COLUMNS = [
+    "race_date", "race_name", "grid_position", "completed_laps", "car_number", "points",
+    "final_position", "final_position_text", "status",
+]
+_CURRENT_FACT_SELECT = (
+    "round, season, constructor_id, driver_id, grid_position, completed_laps, car_number, points, "
+    "final_position, final_position_text, status"
+)
+_CURRENT_FLAGS_SQL = (
+    "final_position = 1 AS is_win, final_position BETWEEN 1 AND 3 AS is_podium, points > 0 AS has_points"
+)
+
+FACT_SESSION_RESULTS_CURRENT_SQL = f"""WITH {silver.current_sql("results", _CURRENT_FACT_COLUMNS)},
+{silver.current_sql("sprints", _CURRENT_FACT_COLUMNS)}
+SELECT {_CURRENT_FACT_SELECT}, 'RACE' AS session_type, {_CURRENT_FLAGS_SQL}, batch_id FROM cur_results
+UNION ALL
+SELECT {_CURRENT_FACT_SELECT}, 'SPRINT' AS session_type, {_CURRENT_FLAGS_SQL}, batch_id FROM cur_sprints"""
