@@ -286,3 +286,42 @@ FACT_SESSION_RESULTS_CURRENT_SQL = f"""WITH {silver.current_sql("results", _CURR
 SELECT {_CURRENT_FACT_SELECT}, 'RACE' AS session_type, {_CURRENT_FLAGS_SQL}, batch_id FROM cur_results
 UNION ALL
 SELECT {_CURRENT_FACT_SELECT}, 'SPRINT' AS session_type, {_CURRENT_FLAGS_SQL}, batch_id FROM cur_sprints"""
+
+# Dimensions over every delivery: each key's row from its greatest batch, and
+# within that batch the row a keyed upsert keeps (greatest column by column).
+DIM_RACES_CURRENT_SQL = f"""WITH races AS (
+  SELECT season, round, raceName, date, circuitId
+  FROM (SELECT *, row_number() OVER (PARTITION BY season, round
+          ORDER BY batch_id DESC, raceName DESC NULLS LAST, date DESC NULLS LAST, circuitId DESC NULLS LAST,
+                   source_file DESC NULLS LAST) AS rn
+        FROM race_feed WHERE season IS NOT NULL AND round IS NOT NULL) WHERE rn = 1),
+circuits AS (
+  SELECT circuitId, circuitName, locality, country
+  FROM (SELECT *, row_number() OVER (PARTITION BY circuitId
+          ORDER BY batch_id DESC, circuitName DESC NULLS LAST, lat DESC NULLS LAST, long DESC NULLS LAST,
+                   locality DESC NULLS LAST, country DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM circuit_feed WHERE circuitId IS NOT NULL) WHERE rn = 1)
+SELECT r.season, r.round, {TITLE_CASE_SQL.format(v="r.raceName")} AS race_name, r.date AS race_date,
+       {TITLE_CASE_SQL.format(v="c.circuitName")} AS circuit_name, {TITLE_CASE_SQL.format(v="c.locality")} AS locality,
+       c.country
+FROM races r JOIN circuits c ON r.circuitId = c.circuitId"""
+
+DIM_CONSTRUCTORS_CURRENT_SQL = f"""WITH s AS (
+  SELECT constructorId AS constructor_id, name AS constructor_name, {TITLE_CASE_SQL.format(v="nationality")} AS nationality
+  FROM (SELECT *, row_number() OVER (PARTITION BY constructorId
+          ORDER BY batch_id DESC, name DESC NULLS LAST, nationality DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM constructor_feed WHERE constructorId IS NOT NULL) WHERE rn = 1),
+{_REGIONS_SQL}
+SELECT s.constructor_id, s.constructor_name, s.nationality, r.region AS nationality_region
+FROM s LEFT JOIN regions r ON s.nationality = r.nationality"""
+
+DIM_DRIVERS_CURRENT_SQL = f"""WITH s AS (
+  SELECT driverId AS driver_id, concat_ws(' ', name.givenName, name.familyName) AS driver_name,
+         dateOfBirth AS date_of_birth, {TITLE_CASE_SQL.format(v="nationality")} AS nationality
+  FROM (SELECT *, row_number() OVER (PARTITION BY driverId
+          ORDER BY batch_id DESC, dateOfBirth DESC NULLS LAST, nationality DESC NULLS LAST, source_file DESC NULLS LAST,
+                   concat_ws(' ', name.givenName, name.familyName) DESC NULLS LAST) AS rn
+        FROM driver_feed WHERE driverId IS NOT NULL) WHERE rn = 1),
+{_REGIONS_SQL}
+SELECT s.driver_id, s.driver_name, s.date_of_birth, s.nationality, r.region AS nationality_region
+FROM s LEFT JOIN regions r ON s.nationality = r.nationality"""
