@@ -1,4 +1,4 @@
-"""Connected components of a bipartite membership graph."""
+"""Connected components of large graphs."""
 
 from __future__ import annotations
 
@@ -8,31 +8,45 @@ from pyspark.sql import functions as F
 from paddock.session import ensure_checkpoint_dir
 
 
-def membership_components(members: DataFrame, member: str, group: list[str], max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component): every node of an edge with the smallest node reachable from it.
+
+    Each round re-hangs the neighbours of a node under the smallest of them,
+    first the larger neighbours, then the smaller ones, which halves long
+    chains; the rounds end when every node hangs under its component's
+    smallest node, after a number that grows with the logarithm of the graph.
+    Minima are pre-aggregated and every round is checkpointed.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    low, high = F.least(a, b), F.greatest(a, b)
+    tree = edges.select(high.alias("u"), low.alias("v")).where("u != v").distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array(a, b)).alias("node")).distinct()
+    state = None
+    while True:
+        both = tree.union(tree.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        tree = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = tree.groupBy("u").agg(F.min("v").alias("m"))
+        hung = tree.join(smallest, "u")
+        tree = hung.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
+            smallest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        seen = tree.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if seen == state:
+            break
+        state = seen
+    return nodes.join(tree.withColumnRenamed("u", "node"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component"))
+
+
+def membership_components(members: DataFrame, member: str, group: list[str]) -> DataFrame:
     """Label each member with the smallest member id reachable through shared groups.
 
-    Members are linked when they share a group.  Instead of materialising
-    member pairs inside a group (quadratic in the group size), labels
-    alternate between the two sides of the member-group graph: each group
-    takes the smallest label of its members, then each member the smallest
-    label of its groups.  Every step is two grouped minima, pre-aggregated
-    before the shuffle; the loop stops when no label changes, and each
-    round's labels are checkpointed to keep the plan short.
+    Members are linked when they share a group.  Every member is tied to the
+    smallest of its group, so a large group gives no pairs.
     """
     ensure_checkpoint_dir(members.sparkSession)
-    edges = members.select(F.col(member).alias("m"), *[F.col(g) for g in group]).distinct().checkpoint()
-    labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "m").groupBy(*group).agg(F.min("label").alias("label"))
-        member_label = edges.join(group_label, group).groupBy("m").agg(F.min("label").alias("new"))
-        nxt = labels.join(member_label, "m", "left").select(
-            "m", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "m").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("m").alias(member), F.col("label").alias("component"), "size")
+    rows = members.select(F.col(member).alias("m"), *group).distinct().checkpoint()
+    first = rows.groupBy(*group).agg(F.min("m").alias("first"))
+    labels = connected_components(rows.join(first, group).select("m", "first").distinct(), "m", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(member), "component", "size")
