@@ -13,7 +13,8 @@ import pyarrow as pa
 
 _RANDOM = np.random.default_rng(20_24)
 _BYTES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
-_BYTES[65:91] = _BYTES[97:123]
+_FOLDED = _BYTES.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _ODD = _RANDOM.integers(0, 1 << 64, 8, np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
@@ -36,6 +37,20 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def byte_sums(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Running sums from which ``spans_hash`` gets the hash of any span of the bytes."""
+    table = SEGMENT if len(data) <= SEGMENT else 1 << len(data).bit_length()  # one very long word
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED if fold_case else _BYTES)[data] * _powers(table, False)[:len(data)], out=sums[1:])
+    return sums
+
+
+def spans_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans; equal content has equal hashes, wherever it stands."""
+    table = SEGMENT if len(sums) <= SEGMENT + 1 else 1 << (len(sums) - 1).bit_length()
+    return (sums[ends] - sums[starts]) * _powers(table, True)[starts]
+
+
 def hash_words(texts: list[bytes], head_bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, and where each text's words begin (one more entry than texts).
 
@@ -52,17 +67,13 @@ def hash_words(texts: list[bytes], head_bits: int = 0) -> tuple[np.ndarray, np.n
     while at < len(starts):
         low = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, low + SEGMENT, "right")))
-        size = int(ends[to - 1] - low)
-        table = SEGMENT if size <= SEGMENT else 1 << size.bit_length()  # one very long word
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTES[data[low:low + size]] * _powers(table, False)[:size], out=sums[1:])
-        s, e = starts[at:to] - low, ends[at:to] - low
-        hashes[at:to] = (sums[e] - sums[s]) * _powers(table, True)[s]
+        sums = byte_sums(data[low:ends[to - 1]], fold_case=True)
+        hashes[at:to] = spans_hash(sums, starts[at:to] - low, ends[at:to] - low)
         at = to
     hashes = scramble(hashes)
     if head_bits:
         after = data[np.minimum(starts + 1, ends - 1)]
-        heads = scramble(_BYTES[data[starts]] + _BYTES[after] * _ODD[0]) >> np.uint64(64 - head_bits)
+        heads = scramble(_FOLDED[data[starts]] + _FOLDED[after] * _ODD[0]) >> np.uint64(64 - head_bits)
         hashes = (hashes >> np.uint64(head_bits)) | (heads << np.uint64(64 - head_bits))
     return hashes, np.searchsorted(starts, text_starts)
 
