@@ -24,6 +24,7 @@ from paddock.operators.graph import connected_components
 from paddock.session import ensure_checkpoint_dir
 
 REGISTERS, BAND, MANTISSA = 128, 4, 10
+SMALL_BUCKET = 8
 _FACTORS = np.random.default_rng(128).integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 
 
@@ -107,49 +108,80 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
     return rows.join(several, "bucket")
 
 
-def pairs_across(buckets: DataFrame, labels: DataFrame, sets: DataFrame, least: float, small: int = 32, block: int = 1024) -> DataFrame:
-    """Candidate pairs (a, b) that share a bucket but not yet a component.
+def links_from(row: dict, others: dict[str, np.ndarray], values: list[np.ndarray], least: float, percent: int, step: int = 64) -> list[int]:
+    """Which sets of a block a set is linked to: at least one of every component it has a link to.
 
-    Small buckets give their pairs by a join.  In a large one, the sets
-    outside its largest component are compared with all its sets, block by
-    block, and only pairs whose sketches may reach the threshold are listed.
+    Sets are confirmed in the order of their estimates, ``step`` at a time;
+    components already reached are passed over.
     """
+    own = np.frombuffer(row["values"], np.uint64)
+    equal = (others["sketch"] == np.frombuffer(row["sketch"], np.uint16)).mean(axis=1)
+    chance = chance_collisions(np.full(len(equal), float(len(own))), others["size"].astype(float))
+    estimate = (equal - chance) / (1 - chance)
+    open_ = np.flatnonzero((estimate >= least) & (others["component"] != row["component"]))
+    open_, found = open_[np.argsort(-estimate[open_])], []
+    while len(open_):
+        now, open_ = open_[:step], open_[step:]
+        shared = np.isin(np.concatenate([values[i] for i in now]), own)
+        both = np.add.reduceat(shared, np.cumsum(others["size"][now]) - others["size"][now], dtype=np.int64)
+        linked = now[100 * both >= percent * (len(own) + others["size"][now] - both)]
+        if len(linked):
+            reached, first = np.unique(others["component"][linked], return_index=True)
+            found += linked[first].tolist()
+            open_ = open_[~np.isin(others["component"][open_], reached)]
+    return found
+
+
+def mixed_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of buckets whose sets aren't all connected yet, with ``component`` and the bucket's largest one, ``main``."""
     rows = buckets.select("bucket", "set_id", "members").join(labels, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     parts = rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    mixed = rows.join(parts, "bucket").checkpoint()
-    few = mixed.where(F.col("members") <= small).select("bucket", "set_id", "component")
-    other = few.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    near = few.withColumnRenamed("set_id", "a").join(other, "bucket").where("a < b and component != other").select("a", "b")
+    return rows.join(parts, "bucket")
 
-    many = mixed.where(F.col("members") > small).join(sets.select("set_id", "sketch", "n_shingles"), "set_id")
+
+def pairs_in_small_buckets(mixed: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a bucket that aren't connected yet."""
+    rows = mixed.select("bucket", "set_id", "component")
+    other = rows.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("other"))
+    return rows.withColumnRenamed("set_id", "a").join(other, "bucket").where("a < b and component != other").select("a", "b").distinct()
+
+
+def links_in_large_buckets(mixed: DataFrame, sets: DataFrame, least: float, percent: int, block: int = 1024) -> DataFrame:
+    """Links (a, b) that connect the components of each bucket.
+
+    The sets outside a bucket's largest component meet all its sets, block by
+    block, and are confirmed there, so no pairs are listed but the links.
+    """
+    rows = mixed.join(sets, "set_id")
     rest = F.ceil((F.col("members") - F.col("main.n")) / block).cast("int")
     whole = F.ceil(F.col("members") / block).cast("int")
     deal = lambda n: F.pmod(F.xxhash64("set_id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     # New column names on either side, as both come from the same rows.
-    side = lambda rows, *places: rows.select(
-        *places, *[F.col(c).alias(c) for c in ("bucket", "set_id", "component", "sketch", "n_shingles")])
-    left = side(many.where("component != main.component"), deal(rest).alias("i"), each(whole).alias("j"))
-    right = side(many, deal(whole).alias("j"), each(rest).alias("i"))
+    side = lambda rows, *places: rows.select(*places, *[F.col(c).alias(c) for c in ("bucket", "set_id", "component", "sketch", "values")])
+    left = side(rows.where("component != main.component"), deal(rest).alias("i"), each(whole).alias("j"))
+    right = side(rows, deal(whole).alias("j"), each(rest).alias("i"))
 
     def compare(x: pa.Table, y: pa.Table) -> pa.Table:
         a, b = [], []
         if x.num_rows and y.num_rows:
-            sketches = np.frombuffer(b"".join(y["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            ids, components = np.array(y["set_id"].to_pylist(), object), np.array(y["component"].to_pylist(), object)
-            sizes = np.asarray(y["n_shingles"]).astype(float)
-            for row in x.select(["set_id", "component", "sketch", "n_shingles"]).to_pylist():
-                equal = (sketches == np.frombuffer(row["sketch"], np.uint16)).mean(axis=1)
-                chance = chance_collisions(np.full(len(sizes), float(row["n_shingles"])), sizes)
-                for other in ids[((equal - chance) / (1 - chance) >= least) & (components != row["component"])]:
-                    a.append(min(row["set_id"], other))
-                    b.append(max(row["set_id"], other))
+            values = [np.frombuffer(v, np.uint64) for v in y["values"].to_pylist()]
+            names = {c: i for i, c in enumerate(dict.fromkeys(y["component"].to_pylist() + x["component"].to_pylist()))}
+            others = {
+                "sketch": np.frombuffer(b"".join(y["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS),
+                "component": np.array([names[c] for c in y["component"].to_pylist()]),
+                "size": np.array([len(v) for v in values]),
+            }
+            ids = y["set_id"].to_pylist()
+            for row in x.to_pylist():
+                found = links_from(row | {"component": names[row["component"]]}, others, values, least, percent)
+                a += [row["set_id"]] * len(found)
+                b += [ids[i] for i in found]
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
-    far = left.groupBy("bucket", "i", "j").cogroup(right.groupBy("bucket", "i", "j")).applyInArrow(compare, "a binary, b binary")
-    return near.union(far).distinct()
+    return left.groupBy("bucket", "i", "j").cogroup(right.groupBy("bucket", "i", "j")).applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.15) -> DataFrame:
@@ -190,7 +222,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.1
     best = estimated(to_leader).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
     links = confirmed(best)
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
-    links = links.union(confirmed(estimated(pairs_across(buckets, labels, sets, least))))
+    mixed = mixed_buckets(buckets, labels).checkpoint()
+    links = links.union(confirmed(estimated(pairs_in_small_buckets(mixed.where(F.col("members") <= SMALL_BUCKET))))).union(
+        links_in_large_buckets(mixed.where(F.col("members") > SMALL_BUCKET), sets.select("set_id", "sketch").join(values, "set_id"), least, percent))
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
 
     grouped = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
