@@ -141,7 +141,8 @@ def pack(pieces: DataFrame, documents: int, group_documents: int = 20_000, seed:
 
 def packed_pieces(docs: DataFrame, ranks_file: str, with_ids: bool = False) -> DataFrame:
     """Every piece of every document of (doc_id, text) with its place in a sequence."""
-    pieces = docs.select("doc_id", token_pieces(F.col("text"), ranks_file, with_ids).alias("pieces")).selectExpr("doc_id", "inline(pieces)")
+    # The outer form: for the plain one, the planner would encode each text once more to look for empty arrays.
+    pieces = docs.select("doc_id", token_pieces(F.col("text"), ranks_file, with_ids).alias("pieces")).selectExpr("doc_id", "inline_outer(pieces)")
     return pack(pieces, docs.count())
 
 

@@ -181,7 +181,7 @@ def count_strings(contexts: DataFrame) -> DataFrame:
             out.append(scramble(spans_hash(byte_sums(data), at, at + LENGTH)).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
-    rows = contexts.select("anchor", "content", F.posexplode(F.arrow_udf(strings, "array<long>")("bytes")).alias("first", "string"))
+    rows = contexts.select("anchor", "content", F.posexplode_outer(F.arrow_udf(strings, "array<long>")("bytes")).alias("first", "string"))
     several = rows.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     return rows.join(several, "string").select("anchor", "content", "first", F.col("first").alias("last"))
 
@@ -195,7 +195,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    rows = texts.select("row", F.explode(contexts_column(F.col("text"))).alias("c")).select("row", "c.*").checkpoint()
+    # Outer explodes here: for plain ones, the planner would run the functions once more to look for empty arrays.
+    rows = texts.select("row", F.explode_outer(contexts_column(F.col("text"))).alias("c")).select("row", "c.*").where("anchor is not null").checkpoint()
 
     # Equal contexts are one; an anchor seen once repeats nothing.
     distinct = rows.groupBy("anchor", "content").agg(
@@ -206,7 +207,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     wanted = groups.where("contexts > 1").groupBy("at.row").agg(
         F.collect_list(F.struct("at.start", "at.strings", "anchor", "content", "contexts")).alias("places"))
     cut = texts.select("row", "text").join(wanted, "row").select("places", cut_out(F.col("text"), F.col("places")).alias("bytes"))
-    contexts = cut.select(F.explode(F.arrays_zip("places", "bytes")).alias("c")).select("c.places.*", "c.bytes").dropDuplicates(
+    contexts = cut.select(F.explode_outer(F.arrays_zip("places", "bytes")).alias("c")).select("c.places.*", "c.bytes").dropDuplicates(
         ["anchor", "content"]).checkpoint()
     found = search_blocks(contexts.where(F.col("contexts") <= SEARCHED_CONTEXTS)).union(
         count_strings(contexts.where(F.col("contexts") > SEARCHED_CONTEXTS)))
