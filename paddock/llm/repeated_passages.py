@@ -55,6 +55,14 @@ def text_contexts(text: bytes, length: int = LENGTH) -> list[np.ndarray]:
 def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
     """Suffixes in the order of their first ``length`` codes at least, by doubling the compared length."""
     rank, compared = codes.astype(np.int64), 1
+    for _ in range(2):  # pairs, then fours, still fit 64 bits without sorting
+        base = int(rank.max()) + 2
+        if base > 1 << 31:
+            break
+        follow = np.zeros_like(rank)
+        follow[:-compared] = rank[compared:] + 1
+        rank, compared = rank * base + follow, 2 * compared
+    rank = np.unique(rank, return_inverse=True)[1]
     while True:
         follow = np.zeros_like(rank)
         follow[:-compared] = rank[compared:] + 1
