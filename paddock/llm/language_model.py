@@ -63,9 +63,13 @@ def contexts(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return one, two
 
 
-def train(one: np.ndarray, two: np.ndarray, target: np.ndarray, width: int = 24, steps: int = 1500,
-          batch: int = 2048, noise: int = 64, seed: int = 3) -> list[np.ndarray]:
-    """Noise-contrastive estimation: tell each next class from classes drawn by frequency, with Adam steps."""
+def train(one: np.ndarray, two: np.ndarray, target: np.ndarray, width: int = 24, most_steps: int = 1500,
+          epochs: int = 10, batch: int = 2048, noise: int = 64, seed: int = 3) -> list[np.ndarray]:
+    """Noise-contrastive estimation: tell each next class from classes drawn by frequency, with Adam steps.
+
+    A small sample gets fewer steps, as more would only learn it by heart.
+    """
+    steps = min(most_steps, epochs * len(target) // batch)
     rng = np.random.default_rng(seed)
     share = np.bincount(target, minlength=CLASSES) + 0.5
     share = share / share.sum()
@@ -73,7 +77,7 @@ def train(one: np.ndarray, two: np.ndarray, target: np.ndarray, width: int = 24,
     params = [vectors, np.eye(width), 0.5 * np.eye(width), own, np.log(share)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     odds = np.log(noise * share)
-    for step in range(1, steps + 1 if len(target) else 0):
+    for step in range(1, steps + 1):
         vectors, near, far, own, bias = params
         rows = rng.integers(0, len(target), batch)
         a, b, w = one[rows], two[rows], target[rows]

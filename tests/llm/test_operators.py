@@ -229,7 +229,12 @@ def test_language_model_counts_and_held_out_score(docs, rows):
     logs = lambda text: sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in [*lowered(text), ""])
     assert by_id((r.doc_id, r.n_tokens, round(r.base_score, 4)) for r in found) == by_id(
         (r[0], len(lowered(r[1])) + 1, round(float(logs(r[1])), 4)) for r in rows)
-    held = [r for r in found if r.doc_id is not None and 40 <= r.doc_id < 60]
+
+
+def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
+    rng = random.Random(6)
+    texts = spark.createDataFrame([(i, sentence(rng, 80, "abcdefgh" if i % 2 else "stuvwxyz")) for i in range(600)], "doc_id long, text string")
+    held = language_model.score_documents(texts.where("doc_id >= 500"), texts.where("doc_id < 500")).collect()
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
