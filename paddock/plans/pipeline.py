@@ -92,7 +92,11 @@ def run_incremental(
     def apply(name: str) -> str:
         entity = ENTITIES[name]
         feed = read_feed(spark, tables_dir, entity.feed)
-        return silver.apply_batch(lh, entity, bronze.feed_batch(feed, entity, batch_id), batch_id)
+        state = silver.delivered_state(feed.where(F.col("batch_id") == batch_id)).get(batch_id)
+        table = silver.apply_batch(lh, entity, bronze.feed_batch(feed, entity, batch_id), batch_id)
+        if state:
+            silver.log_batch(lh, entity, batch_id, state)
+        return table
 
     loaded = run_all({name: (lambda name=name: apply(name)) for name in entities})
     written = [loaded[name] for name in entities]

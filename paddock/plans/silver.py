@@ -183,18 +183,25 @@ def _batch_log(lh: Lakehouse, entity: Entity) -> str:
     return lh.table("ops", f"applied_batches_{entity.name}")
 
 
-def applied_batches(lh: Lakehouse, entity: Entity) -> set[tuple[str, object]]:
-    """Deliveries already applied to the upserted silver table (a handful of rows per entity)."""
+def delivered_state(feed: DataFrame) -> dict[str, tuple]:
+    """For each delivery its number of files and latest landing time, which change when more files arrive."""
+    rows = feed.groupBy("batch_id").agg(F.count_distinct("source_file").alias("files"), F.max("landed_at").alias("last_landed"))
+    return {r["batch_id"]: (r["files"], r["last_landed"]) for r in rows.collect()}
+
+
+def applied_batches(lh: Lakehouse, entity: Entity) -> set[tuple]:
+    """(batch_id, files, last_landed) of the deliveries applied to the upserted silver table (a handful of rows)."""
     table = _batch_log(lh, entity)
     if not lh.spark.catalog.tableExists(table):
         return set()
     rows = lh.spark.table(table).where(F.col("entity") == entity.name).collect()
-    return {(r["batch_id"], r["first_landed"]) for r in rows}
+    return {(r["batch_id"], r["files"], r["last_landed"]) for r in rows}
 
 
-def _log_batch(lh: Lakehouse, entity: Entity, batch_id: str, first_landed) -> None:
+def log_batch(lh: Lakehouse, entity: Entity, batch_id: str, state: tuple) -> None:
+    """Record that a delivery, as it stood, has been applied."""
     row = lh.spark.createDataFrame(
-        [(entity.name, batch_id, first_landed)], "entity string, batch_id string, first_landed timestamp"
+        [(entity.name, batch_id, *state)], "entity string, batch_id string, files long, last_landed timestamp"
     ).withColumn("applied_at", F.current_timestamp())
     table = _batch_log(lh, entity)
     if lh.spark.catalog.tableExists(table):
@@ -218,20 +225,21 @@ def apply_batches(
 ) -> str:
     """Apply every not yet applied delivery of a landing table, in landing order.
 
+    A delivery that has gained files since it was applied is applied again.
     ``stop_after`` applies at most that many batches in this call, which is
     how a run that stops part-way is simulated; calling again resumes with the
     next unapplied batch.
     """
-    done = applied_batches(lh, entity)
+    done, state = applied_batches(lh, entity), delivered_state(feed)
     table = lh.table("silver", current_table(entity))
     applied = 0
-    for batch_id, first_landed in deliveries(feed):
-        if (batch_id, first_landed) in done:
+    for batch_id, _ in deliveries(feed):
+        if (batch_id, *state[batch_id]) in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
         apply_batch(lh, entity, bronze.feed_batch(feed, entity, batch_id), batch_id)
-        _log_batch(lh, entity, batch_id, first_landed)
+        log_batch(lh, entity, batch_id, state[batch_id])
         applied += 1
     return table
 

@@ -173,7 +173,7 @@ def raw_line_stream(spark: SparkSession, root: str, files_per_trigger: int = 100
         .load(f"{root.rstrip('/')}/landing/*/results/")
     )
     files = _with_origin(files, root)
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(
         "source_file", "batch_id", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
     ).select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "batch_id", "line")

@@ -70,6 +70,11 @@ LINES = [
     ('{"round": 1, "season":', False),
     ("", False),
     ("[1, 2]", False),
+    ('{} junk', False),
+    ('{}{}', False),
+    ('{}, {}', False),
+    ('{}]', False),
+    ('{}  ', True),
 ]
 
 
@@ -79,6 +84,13 @@ def test_line_verdicts(spark):
     assert [got[i] for i in range(len(LINES))] == [ok for _, ok in LINES]
 
 
+def is_object(line: str) -> bool:
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
+
+
 def test_drift_conditions(spark):
     df = spark.createDataFrame([(line,) for line, _ in LINES], "line string")
     counts = {(r.field, r.kind): r["count"] for r in drift_conditions(parsed_lines(df)).groupBy("field", "kind").count().collect()}
@@ -86,5 +98,5 @@ def test_drift_conditions(spark):
     assert counts[("round", "mistyped")] == 4
     assert counts[("points", "mistyped")] == 1
     assert counts[("status", "mistyped")] == 1
-    objects = sum(1 for line, _ in LINES if line.startswith("{") and line.endswith("}"))
+    objects = sum(1 for line, _ in LINES if is_object(line))
     assert counts[("laps", "missing")] == objects
