@@ -225,10 +225,7 @@ def upsert(
     ).select(*spark.table(table).columns)
 
     if partition_by:
-        staging = table + STAGING
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        merged.write.format("parquet").saveAsTable(staging)
-        overwrite_partitions(spark.table(staging), table)
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        # New files only take the place of the old ones once all are written, so the table can be read meanwhile.
+        overwrite_partitions(merged, table)
     else:
         write_table(merged, table)

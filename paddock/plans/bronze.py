@@ -24,12 +24,18 @@ def stamp_load(delivered: DataFrame) -> DataFrame:
     return delivered.withColumn("ingestion_timestamp", F.current_timestamp())
 
 
+def landing_path(entity: Entity, root: str, batch_id: str) -> str:
+    """Where a delivery of ``entity`` lies: its file or a folder of files named like the entity."""
+    names = sorted({entity.landing, entity.name})
+    return batch_path(root, batch_id, names[0] if len(names) == 1 else "{" + ",".join(names) + "}")
+
+
 def read_landing(spark: SparkSession, entity: Entity, root: str, batch_id: str) -> DataFrame:
     """Read one delivery of ``entity`` from ``<root>/<batch_id>/`` strictly, with lineage.
 
     ``source_file`` is the file's path relative to the parent of ``root``.
     """
-    path = batch_path(root, batch_id, entity.landing)
+    path = landing_path(entity, root, batch_id)
     if entity.fmt == "csv":
         df = read_csv(spark, path, entity.schema)
     elif entity.fmt == "json":

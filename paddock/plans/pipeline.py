@@ -36,17 +36,18 @@ def run_full_refresh(lh: Lakehouse, tables_dir: str, batch_id: str) -> list[str]
         entity = ENTITIES[name]
         rows = bronze.feed_batch(read_feed(spark, tables_dir, entity.feed), entity, batch_id)
         if name == "circuits":
-            return bronze.load_batch(lh, entity, rows, batch_id), silver.apply_batch(lh, entity, rows, batch_id)
+            return lh.table("bronze", bronze.batch_table(entity)), silver.apply_batch(lh, entity, rows, batch_id)
         btable = bronze.load_full(lh, entity, rows)
         return btable, silver.load_silver(lh, entity, btable)
 
     loaded = run_all({name: (lambda name=name: load(name)) for name in ORDER})
     written = [t for name in ORDER for t in loaded[name]]
-    written += _build_gold(lh, {name: loaded[name][1] for name in ORDER}, current=False)
+    written += build_gold(lh, {name: loaded[name][1] for name in ORDER}, current=False)
     return written
 
 
-def _build_gold(lh: Lakehouse, silver_tables: dict[str, str], current: bool) -> list[str]:
+def build_gold(lh: Lakehouse, silver_tables: dict[str, str], current: bool) -> list[str]:
+    """Rebuild the lookup and every gold table whose silver tables are given."""
     spark = lh.spark
     regions_table = gold.build_lookup(lh)
     regions = spark.table(regions_table)
@@ -107,7 +108,7 @@ def run_incremental(
         for name in ORDER
         if spark.catalog.tableExists(lh.table("silver", silver.current_table(ENTITIES[name])))
     }
-    return written + _build_gold(lh, current, current=True)
+    return written + build_gold(lh, current, current=True)
 
 
 def run_report(spark: SparkSession, tables: list[str]) -> DataFrame:

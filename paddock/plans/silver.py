@@ -213,7 +213,11 @@ def log_batch(lh: Lakehouse, entity: Entity, batch_id: str, state: tuple) -> Non
 def apply_batch(lh: Lakehouse, entity: Entity, rows: DataFrame, batch_id: str) -> str:
     """Replace one batch in bronze, then upsert its conformed rows into silver."""
     btable = bronze.load_batch(lh, entity, rows, batch_id)
-    batch = lh.spark.table(btable).where(F.col("batch_id") == F.lit(batch_id))
+    return upsert_rows(lh, entity, lh.spark.table(btable).where(F.col("batch_id") == F.lit(batch_id)))
+
+
+def upsert_rows(lh: Lakehouse, entity: Entity, batch: DataFrame) -> str:
+    """Upsert the bronze rows of one batch, conformed, into silver."""
     source = conform(entity, batch, key_filter=True, dedup="key")
     table = lh.table("silver", current_table(entity))
     upsert(source, table, entity.keys, version="batch_id", partition_by=entity.partition_by)

@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 BATCH_ID = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
@@ -55,16 +55,31 @@ def with_lineage(df: DataFrame, relative_to: str | None = None) -> DataFrame:
     )
 
 
+NOT_TEXT = "a text field holds a value that is not text"
+# What Spark says of files that a strict read refuses, as opposed to files that could not be read.
+REFUSALS = ("MALFORMED_RECORD", "CSV header does not conform", "CSV header is not equal", NOT_TEXT)
+
+
+def is_refusal(error: Exception) -> bool:
+    """True when a load failed because of what the delivered files hold, not because of the cluster or storage."""
+    return any(text in str(error) for text in REFUSALS)
+
+
+def _files(spark: SparkSession):
+    """A reader of a file, or of every file below a folder."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
 ) -> DataFrame:
-    """Read CSV with a header.
+    """Read CSV with a header; quotes inside a quoted field are doubled.
 
     With ``schema`` the header names are checked against it and values are
     typed by it; ``infer=True`` (without a schema) samples the file instead,
     which costs an extra pass and turns ids such as ``007`` into numbers.
     """
-    reader = spark.read.option("header", True)
+    reader = _files(spark).option("header", True).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
     elif infer:
@@ -72,6 +87,30 @@ def read_csv(
     return reader.csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of CSV files as text; files whose header differs from the first one's are an error."""
+    names = read_csv(spark, path).columns
+    schema = StructType([StructField(n, StringType()) for n in names])
+    return _files(spark).option("header", True).option("escape", '"').option("enforceSchema", False).schema(schema).csv(path)
+
+
+def _open_text(kind: DataType) -> DataType:
+    """The type with every text field read as whatever JSON value is there."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _open_text(f.dataType)) for f in kind])
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _exact_text(value: Column, kind: DataType) -> Column:
+    """A value read by ``_open_text`` in its declared type; raises where a text field holds no text."""
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_exact_text(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    if not isinstance(kind, StringType):
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).when(
+        value.isNotNull() & ~F.is_variant_null(value), F.raise_error(F.lit(NOT_TEXT)).cast("string"))
+
+
 def read_json(
     spark: SparkSession,
     path: str,
@@ -81,11 +120,13 @@ def read_json(
 ) -> DataFrame:
     """Read JSON lines (or, with ``multiline``, whole-file JSON documents) against a declared schema.
 
-    ``strict`` aborts on a malformed or mistyped record.  Missing fields read as
-    NULL and unknown fields are ignored.  A strict read only fails once the
-    columns are materialised, so load jobs write or aggregate every column.
+    ``strict`` aborts on a malformed or mistyped record, numbers in text fields
+    included.  Missing fields read as NULL and unknown fields are ignored.  A
+    strict read only fails once the columns are materialised, so load jobs
+    write or aggregate every column.
     """
-    reader = spark.read.schema(schema).option("mode", "FAILFAST" if strict else "PERMISSIVE")
-    if multiline:
-        reader = reader.option("multiLine", True)
-    return reader.json(path)
+    reader = _files(spark).option("multiLine", multiline)
+    if not strict:
+        return reader.schema(schema).json(path)
+    rows = reader.schema(_open_text(schema)).option("mode", "FAILFAST").json(path)
+    return rows.select(*[_exact_text(F.col(f.name), f.dataType).alias(f.name) for f in schema])
