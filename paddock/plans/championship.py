@@ -6,11 +6,10 @@ left times the most points any driver scored in a single round (race and
 sprint together) of that season.  The clinch round is the earliest round
 where that holds; it is NULL when the season ends level at the top.
 
-Running totals change only at rounds where a driver has a row, so each
-row's total is carried over the season's rounds up to the driver's next row
-(``sequence`` over round indexes), never over a grid of every driver and
-round.  Per round, the leader is a grouped ``max(struct(points, driver))``
-and the runner-up a grouped maximum over the other drivers.
+Points are never negative, so a driver's running total never falls.  Whoever
+is among the season's best two after a round was therefore among the best two
+of the drivers entered in their own latest round.  Only those two rows per
+round are kept; the standing after a round is read from the rows up to it.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ def clinch_rounds_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
         F.col("season").isNotNull() & F.col("round").isNotNull()
     )
     ensure_checkpoint_dir(results.sparkSession)
-    # Round totals are far smaller than the result rows and are read five
+    # Round totals are far smaller than the result rows and are read several
     # times below; a reliable checkpoint keeps them from being recomputed.
     per_round = rows.groupBy("season", "round", "driver_id").agg(
         F.coalesce(F.sum("pts"), F.lit(0.0)).alias("round_points")
@@ -43,29 +42,22 @@ def clinch_rounds_of(results: DataFrame, sprints: DataFrame) -> DataFrame:
     best_round = per_round.groupBy("season").agg(F.max("round_points").alias("max_round_points"))
 
     by_driver = Window.partitionBy("season", "driver_id").orderBy("idx")
-    totals = (
-        per_round.join(calendar, ["season", "round"])
-        .withColumn("total", F.sum("round_points").over(by_driver.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next_idx", F.lead("idx").over(by_driver))
-        .join(seasons, "season")
-    )
-    held = totals.select(
-        "season", "driver_id", "total",
-        F.explode(
-            F.sequence(F.col("idx"), F.coalesce(F.col("next_idx") - 1, F.col("rounds")))
-        ).alias("idx"),
-    ).checkpoint()
-    lead = held.groupBy("season", "idx").agg(F.max(F.struct("total", "driver_id")).alias("top"))
-    lead = lead.select("season", "idx", F.col("top.total").alias("leader_points"), F.col("top.driver_id").alias("leader"))
-    chasers = (
-        held.join(lead, ["season", "idx"])
-        .where(F.col("driver_id") != F.col("leader"))
-        .groupBy("season", "idx")
-        .agg(F.max("total").alias("runner_up_points"))
+    totals = per_round.join(calendar, ["season", "round"]).withColumn(
+        "total", F.sum("round_points").over(by_driver.rowsBetween(Window.unboundedPreceding, 0)))
+    best_first = Window.partitionBy("season", "idx").orderBy(F.desc("total"), F.desc("driver_id"))
+    best_two = totals.withColumn("place", F.row_number().over(best_first)).where("place <= 2").groupBy("season", "idx").agg(
+        F.collect_list(F.struct("total", "driver_id")).alias("best"))
+    so_far = F.flatten(F.collect_list("best").over(Window.partitionBy("season").orderBy("idx")))
+    lead = (
+        calendar.join(best_two, ["season", "idx"], "left")
+        .select("season", "idx", so_far.alias("best"))
+        .withColumn("top", F.array_max("best"))
+        .withColumn("next", F.array_max(F.filter("best", lambda x: x["driver_id"] != F.col("top.driver_id"))))
+        .select("season", "idx", F.col("top.total").alias("leader_points"), F.col("top.driver_id").alias("leader"),
+                F.col("next.total").alias("runner_up_points"))
     )
     table = (
-        lead.join(chasers, ["season", "idx"], "left")
-        .join(seasons, "season")
+        lead.join(seasons, "season")
         .join(best_round, "season")
         .join(calendar, ["season", "idx"])
         .withColumn("rounds_left", F.col("rounds") - F.col("idx"))

@@ -120,30 +120,22 @@ def dq_orphan_races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphans_of(rows: DataFrame, name: str, known: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
-    """Checked and orphan rows of one feed against every reference, in one pass over the feed.
+    """Checked and orphan rows of one feed against every reference.
 
-    Each reference key set is de-duplicated before it is joined, so no feed
-    row is repeated; a row whose reference columns hold a NULL is not checked.
+    Rows are counted per reference key before the join, so a key that many
+    rows name is looked up once; a row whose reference columns hold a NULL is
+    not checked.
     """
-    cols = sorted({c for ref_cols, _ in known.values() for c in ref_cols})
-    marked = rows.select(*cols)
-    for ref, (ref_cols, keys) in known.items():
-        marked = marked.join(keys.withColumn(f"_known_{ref}", F.lit(True)), ref_cols, "left")
-    counts = []
-    for ref, (ref_cols, _) in known.items():
-        checked = key_present(ref_cols)
-        counts += [
-            F.count_if(checked).alias(f"checked_{ref}"),
-            F.count_if(checked & F.col(f"_known_{ref}").isNull()).alias(f"orphan_{ref}"),
-        ]
-    wide = marked.agg(*counts)
-    per_ref = F.array(
-        *[
-            F.struct(F.lit(ref).alias("reference"), F.col(f"checked_{ref}").alias("checked_rows"), F.col(f"orphan_{ref}").alias("orphan_rows"))
-            for ref in known
-        ]
-    )
-    return wide.select(F.explode(per_ref).alias("r")).select(F.lit(name).alias("feed"), "r.*")
+
+    def checked(ref: str, ref_cols: list[str], keys: DataFrame) -> DataFrame:
+        named = rows.where(key_present(ref_cols)).groupBy(*ref_cols).agg(F.count(F.lit(1)).alias("n"))
+        found = named.join(keys.withColumn("known", F.lit(True)), ref_cols, "left")
+        return found.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("orphan_rows"),
+        ).select(F.lit(name).alias("feed"), F.lit(ref).alias("reference"), "checked_rows", "orphan_rows")
+
+    return reduce(DataFrame.unionByName, [checked(ref, *found) for ref, found in known.items()])
 
 
 def dq_orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
