@@ -86,7 +86,7 @@ def ratings_of(lh: Lakehouse, results: DataFrame) -> DataFrame:
     return ratings
 
 
-def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def driver_season_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's rating after every season of current race results, with races rated and last season."""
     lh = Lakehouse.fresh(spark, "ratings")
     results = silver.current_feed_rows(spark, tables_dir, "results", ["final_position"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.graph import membership_components
@@ -46,3 +47,15 @@ def test_long_chains_resolve(spark):
     rows = [(i, g) for i in range(500) for g in (i, i + 1)]
     found = membership_components(spark.createDataFrame(rows, "m long, g long"), "m", ["g"]).collect()
     assert {(r.component, r["size"]) for r in found} == {(0, 500)} and len(found) == 500
+
+
+def test_a_strict_load_takes_every_line_or_none(spark, sf0001):
+    lh = Lakehouse.fresh(spark, "strict_load")
+    table = lh.table("bronze", "results_strict")
+    sound = spark.read.parquet(f"{sf0001}/delivery_lines.parquet").where("batch_id = '2025-05' and feed = 'results'")
+    lines.load_lines_strict(lh, sound, table)
+    loaded = spark.table(table).count()
+    assert loaded == sound.count()
+    with pytest.raises(lines.BadLine):
+        lines.load_lines_strict(lh, read_feed(spark, sf0001, "result_lines"), table)
+    assert spark.table(table).count() == loaded
