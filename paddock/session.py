@@ -6,7 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _NAME = re.compile(r"^[a-z][a-z0-9_]*$")
 
@@ -37,6 +37,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read from there.
+
+    Like ``checkpoint()`` this cuts the lineage and survives lost executors,
+    but it computes the rows once instead of twice, and the planner knows
+    the size of what it reads.
+    """
+    path = f"{ensure_checkpoint_dir(rows.sparkSession)}/rows_{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass
 class Lakehouse:
     """Names and locations of the bronze, silver and gold databases of one deployment.

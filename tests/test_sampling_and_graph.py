@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import pytest
+
+from paddock.operators import graph
 from paddock.operators.graph import membership_components
 from paddock.operators.sampling import stratified_exact_sample
 
@@ -58,3 +62,16 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame([(m, g) for m, g in pairs], "m string, g string")
     got = {r.m: (r.component, r.size) for r in membership_components(df, "m", ["g"]).collect()}
     assert got == _brute_force(pairs)
+
+
+@pytest.mark.parametrize("at_once", [3, 1 << 20])
+def test_components_of_chains_over_many_tasks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", at_once)
+    chain = random.Random(5).sample(range(100), 100)
+    edges = list(zip(chain[:60], chain[1:61])) + list(zip(chain[61:], chain[62:])) + [(200, 200)]
+    got = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(7), "a", "b").collect()}
+    assert got == {n: min(part) for part in (chain[:61], chain[61:], [200]) for n in part}
+
+
+def test_components_without_edges(spark):
+    assert graph.connected_components(spark.createDataFrame([], "a string, b string"), "a", "b").count() == 0
