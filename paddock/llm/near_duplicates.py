@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock.llm.tables import read_table
 from paddock.llm.word_hashes import scramble, shingle_sets, text_groups
 from paddock.operators.graph import connected_components
-from paddock.session import ensure_checkpoint_dir
+from paddock.session import stored
 
 REGISTERS, BAND, MANTISSA = 128, 4, 10
 SMALL_BUCKET = 8
@@ -193,18 +193,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.1
     whose estimate is more than ``slack`` (four standard deviations) below the
     threshold are not confirmed.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     least = percent / 100 - slack
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), set_sketch(F.col("text")).alias("s")).select(
-        "doc_id", "text_hash", "s.*").checkpoint()
-    sets = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_hash", "sketch", "n_shingles")).alias("m")).select("set_id", "m.*").checkpoint()
-    buckets = shared_buckets(sets).checkpoint()
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), set_sketch(F.col("text")).alias("s")).select(
+        "doc_id", "text_hash", "s.*"))
+    sets = stored(rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_hash", "sketch", "n_shingles")).alias("m")).select("set_id", "m.*"))
+    buckets = stored(shared_buckets(sets))
 
     candidates = sets.join(buckets.select("set_id").distinct(), "set_id").select("set_id", "doc_id", "text_hash")
     texts = docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"), "text")
-    values = candidates.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))).dropDuplicates(
-        ["set_id"]).select("set_id", set_values(F.col("text")).alias("values")).checkpoint()
+    values = stored(candidates.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))).dropDuplicates(
+        ["set_id"]).select("set_id", set_values(F.col("text")).alias("values")))
 
     def attach(pairs: DataFrame, side: str, table: DataFrame, *columns: str) -> DataFrame:
         return pairs.join(table.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
@@ -216,13 +215,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.1
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = attach(attach(pairs.select("a", "b"), "a", values, "values"), "b", values, "values")
-        return both.where(sets_linked(F.col("a_values"), F.col("b_values"), percent)).select("a", "b").checkpoint()
+        return stored(both.where(sets_linked(F.col("a_values"), F.col("b_values"), percent)).select("a", "b"))
 
     to_leader = buckets.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
     best = estimated(to_leader).groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("m")).select(F.col("m.a").alias("a"), "b")
     links = confirmed(best)
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
-    mixed = mixed_buckets(buckets, labels).checkpoint()
+    mixed = stored(mixed_buckets(buckets, labels))
     links = links.union(confirmed(estimated(pairs_in_small_buckets(mixed.where(F.col("members") <= SMALL_BUCKET))))).union(
         links_in_large_buckets(mixed.where(F.col("members") > SMALL_BUCKET), sets.select("set_id", "sketch").join(values, "set_id"), least, percent))
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")

@@ -1,6 +1,6 @@
 """Removing passages that repeat anywhere in the corpus, byte for byte.
 
-Every string of ``length`` bytes has an anchor: the 32 bytes in it with the
+Every string of ``length`` bytes has an anchor: the 64 bytes in it with the
 smallest hash.  Equal strings have equal anchors, so strings only have to be
 compared within one anchor's group.  Neighbouring strings with the same anchor
 travel together, as one context.
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from paddock.llm.tables import read_table
 from paddock.llm.word_hashes import byte_sums, scramble, spans_hash
-from paddock.session import ensure_checkpoint_dir
+from paddock.session import stored
 
-LENGTH, ANCHOR = 200, 32
+LENGTH, ANCHOR = 200, 64
 SEGMENT = 1 << 18
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SEARCHED_CONTEXTS = 2000  # of one anchor; beyond that its strings are counted one by one
 
 
@@ -52,52 +52,76 @@ def text_contexts(text: bytes, length: int = LENGTH) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.empty(0, np.int64)] * 4
 
 
-def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes in the order of their first ``length`` codes at least, by doubling the compared length."""
-    rank, compared = codes.astype(np.int64), 1
-    for _ in range(2):  # pairs, then fours, still fit 64 bits without sorting
-        base = int(rank.max()) + 2
-        if base > 1 << 31:
+def order_of(key: np.ndarray, bits: int) -> np.ndarray:
+    """Where the values of a key of so many bits stand in order; sorting values is far faster than sorting places."""
+    width = len(key).bit_length()
+    if bits + width > 63:
+        return np.argsort(key, kind="stable")
+    return np.sort(key << width | np.arange(len(key))) & ((1 << width) - 1)
+
+
+def suffix_order(text: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Suffixes of closed texts in the order of their first ``length`` codes at least.
+
+    ``ends`` are the places where texts close; each closes with a code of its
+    own, below all bytes.  The compared length doubles every round, and only
+    suffixes that still have an equal are sorted again.
+    """
+    n, compared = len(text), 4
+    width = n.bit_length()
+    codes = text.astype(np.int64) + 1
+    codes[ends] = 0
+    key, live = codes.copy(), codes > 0
+    for k in range(1, compared):  # four codes of nine bits; nothing counts behind an end
+        follow = np.zeros_like(codes)
+        follow[:-k] = codes[k:]
+        follow[~live] = 0
+        live &= follow > 0
+        key = key << 9 | follow
+    order = order_of(key, 9 * compared)  # equal suffixes that have closed keep the order of their ends
+    key = key[order]
+    first = np.concatenate([[True], (key[1:] != key[:-1]) | ~live[order[1:]]])
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(first, np.arange(n), 0))
+    at = np.arange(n)  # places in the order that aren't settled
+    while compared < length:
+        alone = first & np.append(first[1:], True)
+        at = at[~alone]
+        if not len(at):
             break
-        follow = np.zeros_like(rank)
-        follow[:-compared] = rank[compared:] + 1
-        rank, compared = rank * base + follow, 2 * compared
-    rank = np.unique(rank, return_inverse=True)[1]
-    while True:
-        follow = np.zeros_like(rank)
-        follow[:-compared] = rank[compared:] + 1
-        key = rank * (int(rank.max()) + 2) + follow
-        order = np.argsort(key, kind="stable")
+        some = order[at]
+        key = rank[some] << width | rank[some + compared]  # equal suffixes haven't closed yet, so more codes follow
+        by_key = order_of(key, 2 * width)
+        some, key = some[by_key], key[by_key]
+        order[at] = some
+        first = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[some] = np.maximum.accumulate(np.where(first, at, 0))
         compared *= 2
-        key = key[order]
-        rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        if compared >= length or rank[order[-1]] == len(codes) - 1:
-            return order
+    return order
 
 
 def repeated_strings(contexts: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """For each context, which of its strings of ``length`` bytes occur more than once in all of them."""
-    sizes = np.array([len(c) + 1 for c in contexts])
-    ends = np.cumsum(sizes) - 1
-    codes = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int32)
-    codes[ends] = 256 + np.arange(len(contexts))  # every context closes with a code of its own
-    n = len(codes)
-    order = suffix_order(codes, length)
+    ends = np.cumsum([len(c) + 1 for c in contexts]) - 1
+    text = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8)
+    n = len(text)
+    order = suffix_order(text, ends, length)
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
-    before = place[order - 1]  # where the suffix one byte longer stands
-    letter = codes[order - 1]
+    before = place[order - 1] << 32  # where the suffix one byte longer stands
+    letter = text.astype(np.int64)
+    letter[ends] = 256 + np.arange(len(ends))
+    letter = letter[order]  # the first of each suffix
     shared = np.full(n + 1, -1, np.int16)  # common prefix with the suffix above
     first, size = np.array([0]), np.array([n])
     for value in range(length):
         if not len(first):
             break
         inside = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        moved = before[inside]
-        group = np.repeat(np.arange(len(first)), size) * (256 + len(contexts)) + letter[inside]
-        by_place = np.argsort(moved)
-        moved, group = moved[by_place], group[by_place]
-        breaks = np.flatnonzero(group[1:] != group[:-1]) + 1
+        moved = np.sort(before[inside] | np.repeat(np.arange(len(first)), size))
+        group, moved = moved & 0xFFFFFFFF, moved >> 32
+        first_letter = letter[moved]
+        breaks = np.flatnonzero((group[1:] != group[:-1]) | (first_letter[1:] != first_letter[:-1])) + 1
         starts, stops = moved[np.append(0, breaks)], moved[np.append(breaks, len(moved)) - 1] + 1
         new = shared[stops] < 0
         shared[stops[new]] = value
@@ -201,22 +225,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that also starts elsewhere, in the same text or another; both places lose
     it.  A null text is an empty one; texts below 200 bytes stay whole.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     # Outer explodes here: for plain ones, the planner would run the functions once more to look for empty arrays.
-    rows = texts.select("row", F.explode_outer(contexts_column(F.col("text"))).alias("c")).select("row", "c.*").where("anchor is not null").checkpoint()
+    rows = stored(texts.select("row", F.explode_outer(contexts_column(F.col("text"))).alias("c")).select("row", "c.*").where("anchor is not null"))
 
     # Equal contexts are one; an anchor seen once repeats nothing.
     distinct = rows.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "strings")).alias("at"))
     anchors = distinct.groupBy("anchor").agg(F.sum("times").alias("total"), F.count(F.lit(1)).alias("contexts")).where("total > 1")
-    groups = distinct.join(anchors, "anchor").checkpoint()
+    groups = stored(distinct.join(anchors, "anchor"))
 
     wanted = groups.where("contexts > 1").groupBy("at.row").agg(
         F.collect_list(F.struct("at.start", "at.strings", "anchor", "content", "contexts")).alias("places"))
     cut = texts.select("row", "text").join(wanted, "row").select("places", cut_out(F.col("text"), F.col("places")).alias("bytes"))
-    contexts = cut.select(F.explode_outer(F.arrays_zip("places", "bytes")).alias("c")).select("c.places.*", "c.bytes").dropDuplicates(
-        ["anchor", "content"]).checkpoint()
+    contexts = stored(cut.select(F.explode_outer(F.arrays_zip("places", "bytes")).alias("c")).select("c.places.*", "c.bytes").dropDuplicates(
+        ["anchor", "content"]))
     found = search_blocks(contexts.where(F.col("contexts") <= SEARCHED_CONTEXTS)).union(
         count_strings(contexts.where(F.col("contexts") > SEARCHED_CONTEXTS)))
     copied = groups.where("times > 1").select("anchor", "content", F.lit(0).alias("first"), (F.col("at.strings") - 1).alias("last"))
