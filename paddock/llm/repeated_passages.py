@@ -27,6 +27,7 @@ from paddock.session import stored
 LENGTH, ANCHOR = 200, 64
 SEGMENT = 1 << 18
 BLOCK_BYTES = 1 << 20
+FREQUENT = 1000
 SEARCHED_CONTEXTS = 2000  # of one anchor; beyond that its strings are counted one by one
 
 
@@ -231,21 +232,28 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     # Equal contexts are one; an anchor seen once repeats nothing.
     distinct = rows.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "strings")).alias("at"))
+        F.count(F.lit(1)).alias("times"), F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.min("strings").alias("strings"))
     anchors = distinct.groupBy("anchor").agg(F.sum("times").alias("total"), F.count(F.lit(1)).alias("contexts")).where("total > 1")
     groups = stored(distinct.join(anchors, "anchor"))
 
-    wanted = groups.where("contexts > 1").groupBy("at.row").agg(
-        F.collect_list(F.struct("at.start", "at.strings", "anchor", "content", "contexts")).alias("places"))
+    wanted = groups.where("contexts > 1").groupBy("row").agg(
+        F.collect_list(F.struct("start", "strings", "anchor", "content", "contexts")).alias("places"))
     cut = texts.select("row", "text").join(wanted, "row").select("places", cut_out(F.col("text"), F.col("places")).alias("bytes"))
     contexts = stored(cut.select(F.explode_outer(F.arrays_zip("places", "bytes")).alias("c")).select("c.places.*", "c.bytes").dropDuplicates(
         ["anchor", "content"]))
     found = search_blocks(contexts.where(F.col("contexts") <= SEARCHED_CONTEXTS)).union(
         count_strings(contexts.where(F.col("contexts") > SEARCHED_CONTEXTS)))
-    copied = groups.where("times > 1").select("anchor", "content", F.lit(0).alias("first"), (F.col("at.strings") - 1).alias("last"))
-    repeats = found.union(copied).groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-
-    ranges = rows.join(repeats, ["anchor", "content"]).select("row", "start", F.explode("runs").alias("r")).groupBy("row").agg(
+    copied = groups.where("times > 1").select(
+        "anchor", "content", F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"), "times")
+    repeats = stored(found.withColumn("times", F.lit(1).cast("long")).union(copied).groupBy("anchor", "content").agg(
+        F.collect_set(F.struct("first", "last")).alias("runs"), F.max("times").alias("times")))
+
+    # At most FREQUENT contexts stand in more than that part of all rows; they go to the rows, not the rows to one task.
+    frequent = F.col("times") > rows.count() / FREQUENT
+    key, often = ["anchor", "content"], F.broadcast(repeats.where(frequent).drop("times"))
+    matched = rows.join(often, key).union(
+        rows.join(often, key, "left_anti").join(repeats.where(~frequent).drop("times"), key))
+    ranges = matched.select("row", "start", F.explode("runs").alias("r")).groupBy("row").agg(
         F.collect_set(F.struct((F.col("start") + F.col("r.first")).alias("first"), (F.col("start") + F.col("r.last")).alias("last"))).alias("ranges"))
     whole = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     changed = without_ranges(F.when(F.col("ranges").isNotNull(), F.col("text")), F.col("ranges"))
