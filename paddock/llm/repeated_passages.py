@@ -26,7 +26,7 @@ from paddock.session import stored
 
 LENGTH, ANCHOR = 200, 64
 SEGMENT = 1 << 18
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 FREQUENT = 1000
 SEARCHED_CONTEXTS = 2000  # of one anchor; beyond that its strings are counted one by one
 
