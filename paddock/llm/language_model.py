@@ -63,40 +63,40 @@ def contexts(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return one, two
 
 
-def train(one: np.ndarray, two: np.ndarray, target: np.ndarray, width: int = 24, most_steps: int = 1500,
-          epochs: int = 10, batch: int = 2048, noise: int = 64, seed: int = 3) -> list[np.ndarray]:
+def train(seen: np.ndarray, width: int = 24, passes: int = 12, most_batches: int = 128, noise: int = 64, seed: int = 3) -> list[np.ndarray]:
     """Noise-contrastive estimation: tell each next class from classes drawn by frequency, with Adam steps.
 
-    A small sample gets fewer steps, as more would only learn it by heart.
+    ``seen[256 * one + two, next]`` counts how often each class followed each
+    context.  Every pass uses all of these counts, a random part of the contexts
+    a step, and weighs all noise classes by their odds instead of drawing some.
+    A small corpus gets fewer steps, as more would only learn it by heart.
     """
-    steps = min(most_steps, epochs * len(target) // batch)
     rng = np.random.default_rng(seed)
-    share = np.bincount(target, minlength=CLASSES) + 0.5
+    total, share = float(seen.sum(dtype=np.float64)), seen.sum(0, dtype=np.float64) + 0.5
     share = share / share.sum()
     vectors, own = (rng.normal(0, 0.1, (CLASSES, width)) for _ in range(2))
     params = [vectors, np.eye(width), 0.5 * np.eye(width), own, np.log(share)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     odds = np.log(noise * share)
-    for step in range(1, steps + 1):
+    found = np.flatnonzero(seen.any(axis=1))
+    batches = int(min(max(total // 2048, 1), most_batches)) if len(found) else 0
+    for step in range(1, passes * batches + 1):
+        if step % batches == 1 or batches == 1:
+            parts = np.array_split(rng.permutation(found), batches)
         vectors, near, far, own, bias = params
-        rows = rng.integers(0, len(target), batch)
-        a, b, w = one[rows], two[rows], target[rows]
-        other = rng.choice(CLASSES, noise, p=share)
-        hidden = vectors[a] @ near + vectors[b] @ far
-        right = 1 / (1 + np.exp(np.clip((hidden * own[w]).sum(1) + bias[w] - odds[w], -30, 30)))
-        wrong = -1 / (1 + np.exp(-np.clip(hidden @ own[other].T + bias[other] - odds[other], -30, 30)))
-        d_hidden = right[:, None] * own[w] + wrong @ own[other]
-        grads = [np.zeros_like(p) for p in params]
-        np.add.at(grads[0], a, d_hidden @ near.T)
-        np.add.at(grads[0], b, d_hidden @ far.T)
-        grads[1], grads[2] = vectors[a].T @ d_hidden, vectors[b].T @ d_hidden
-        np.add.at(grads[3], w, right[:, None] * hidden)
-        np.add.at(grads[3], other, wrong.T @ hidden)
-        np.add.at(grads[4], w, right)
-        np.add.at(grads[4], other, wrong.sum(0))
-        rate = 0.02 * (1 - step / (steps + 1))
+        rows = parts[(step - 1) % batches]
+        one, two, after = rows // CLASSES, rows % CLASSES, seen[rows]
+        hidden = vectors[one] @ near + vectors[two] @ far
+        scores = (hidden @ own.T + bias - odds).astype(np.float32)
+        real = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))  # the odds that a class is no noise
+        errors = after - real * (after + after.sum(1, keepdims=True) * (noise * share).astype(np.float32))
+        d_hidden = errors @ own
+        grads = [np.zeros_like(vectors), vectors[one].T @ d_hidden, vectors[two].T @ d_hidden, errors.T @ hidden, errors.sum(0)]
+        np.add.at(grads[0], one, d_hidden @ near.T)
+        np.add.at(grads[0], two, d_hidden @ far.T)
+        rate = 0.02 * (1 - step / (passes * batches + 1))
         for p, g, (m, v) in zip(params, grads, moments, strict=True):
-            g /= batch
+            g *= batches / total
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
@@ -114,31 +114,48 @@ def log_probabilities(params: list[np.ndarray]) -> np.ndarray:
     return table
 
 
-def training_sample(training: DataFrame, own: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts and next classes of about ``documents`` texts picked by hash."""
+def followers(texts: DataFrame, own: np.ndarray) -> DataFrame:
+    """(triple, count) over all texts: how often a class followed the two before it.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``triple`` is 65536 * one before + 256 * two before + class.  Counted per task before the shuffle.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            triples, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(triples), pa.array(counts)], ["triple", "count"])
+
+        waiting: list[np.ndarray] = []
         for batch in batches:
             for group in text_groups(batch.column(0)):
                 words, first = tokens_of(group)
                 classes = classes_of(words, own)
-                parts = np.stack([*contexts(classes, first), classes]).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays([pa.array([parts.tobytes()], pa.binary())], ["tokens"])
+                one, two = contexts(classes, first)
+                waiting.append(((one * CLASSES + two) * CLASSES + classes).astype(np.int32))
+                if sum(map(len, waiting)) > 1 << 23:
+                    yield counted()
+                    waiting.clear()
+        if waiting:
+            yield counted()
+
+    return texts.select("text").mapInArrow(count, "triple int, count long").groupBy("triple").agg(F.sum("count").alias("count"))
+
 
-    share = min(1.0, documents / max(training.count(), 1))
-    picked = training.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    parts = [np.frombuffer(r.tokens, np.uint8).reshape(3, -1) for r in picked.select("text").mapInArrow(encode, "tokens binary").collect()]
-    one, two, target = np.concatenate(parts, axis=1).astype(np.int64) if parts else np.zeros((3, 0), np.int64)
-    return one, two, target
+def follower_counts(texts: DataFrame, own: np.ndarray) -> np.ndarray:
+    """The counts of ``followers`` as the matrix that ``train`` takes; its size does not depend on the texts."""
+    found = followers(texts, own).toArrow()
+    seen = np.zeros(CLASSES ** 3, np.float32)
+    seen[found["triple"].to_numpy()] = found["count"].to_numpy()
+    return seen.reshape(-1, CLASSES)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, sample_documents: int = 3000) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores of every row of (doc_id, text), learnt from the rows of ``training``.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (log10 of the
     text's probability by add-one word frequencies) and score (by the model).
-    A null text is an empty one: the end token alone.  Counts cover all of
-    ``training``; the model's parameters are fitted to ``sample_documents`` of them.
+    A null text is an empty one: the end token alone.  Word counts and the
+    model's parameters are learnt from all of ``training``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = word_counts(training).checkpoint()
@@ -158,7 +175,7 @@ def score_documents(docs: DataFrame, training: DataFrame, sample_documents: int
     for k, n in shared:
         class_size[OWN + k] = n + 1
     class_size[:OWN] = 1.0
-    params = train(*training_sample(training, own, sample_documents))
+    params = train(follower_counts(training, own))
     tables: list[np.ndarray] = []  # each worker multiplies it out
 
     def score(texts: pa.Array) -> pa.Array:

@@ -223,7 +223,7 @@ def test_personal_data_of_odd_rows(docs):
 
 
 def test_language_model_counts_and_held_out_score(docs, rows):
-    found = language_model.score_documents(docs, docs.where("doc_id < 40"), sample_documents=100).collect()
+    found = language_model.score_documents(docs, docs.where("doc_id < 40")).collect()
     counts = Counter(w for r in rows if r[0] is not None and r[0] < 40 for w in [*lowered(r[1]), ""])
     total = sum(counts.values())
     logs = lambda text: sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in [*lowered(text), ""])
@@ -231,6 +231,24 @@ def test_language_model_counts_and_held_out_score(docs, rows):
         (r[0], len(lowered(r[1])) + 1, round(float(logs(r[1])), 4)) for r in rows)
 
 
+def test_language_model_learns_what_follows_in_every_text(docs, rows):
+    texts = [[*lowered(r[1]), ""] for r in rows]
+    words, first = language_model.tokens_of([" ".join(t).encode() for t in texts])
+    own = np.concatenate([[0], np.unique(words[words != 0])[:100]]).astype(np.uint64)
+    expected: Counter = Counter()
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        classes = [0, 0, *language_model.classes_of(words[a:b], own).tolist()]
+        expected.update((one << 16) + (two << 8) + c for two, one, c in zip(classes, classes[1:], classes[2:], strict=False))
+    assert {r.triple: r["count"] for r in language_model.followers(docs, own).collect()} == expected
+    assert language_model.follower_counts(docs, own).sum() == sum(map(len, texts))
+
+
+def test_language_model_uses_texts_of_a_large_table_alike(spark):
+    texts = spark.range(40_000).selectExpr("id as doc_id", "if(id % 100 = 7, 'rare pair', 'a b') as text")
+    own = np.sort(language_model.tokens_of([b"rare pair a b"])[0])
+    assert language_model.follower_counts(texts, own).sum() == 3 * 40_000
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(6)
     texts = spark.createDataFrame([(i, sentence(rng, 80, "abcdefgh" if i % 2 else "stuvwxyz")) for i in range(600)], "doc_id long, text string")
