@@ -3,7 +3,9 @@
 Each language is represented by a raw-content zstandard dictionary: passages
 of known texts of that language.  A text is compressed, block by block, with
 every dictionary; the language whose dictionary leaves the fewest bytes wins.
-Where two languages compress a text almost equally well, the text is rejected.
+For a few words whole bytes are too coarse: there the bytes that the text adds
+to many short passages of each language are averaged.  Where two languages
+compress a text almost equally well, the text is rejected.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from paddock.llm.tables import held_out, read_table
 
 UNKNOWN = "und"
 BLOCK_BYTES = 4096
+SHORT_PASSAGE, MOST_PASSAGES = 512, 256
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -60,20 +63,42 @@ def compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -
     return [sum(len(c.compress(b)) for b in blocks) for c in compressors]
 
 
+def short_passages(content: bytes, plain: zstandard.ZstdCompressor) -> list[tuple[bytes, int]]:
+    """Passages from all over a dictionary's content, each with its compressed size."""
+    step = max(SHORT_PASSAGE, len(content) // MOST_PASSAGES)
+    cut = [content[i:i + SHORT_PASSAGE] + b"\n" for i in range(0, max(len(content) - SHORT_PASSAGE, 0) + 1, step)]
+    return [(passage, len(plain.compress(passage))) for passage in cut]
+
+
+def added_bytes(text: bytes, passages: list[tuple[bytes, int]], plain: zstandard.ZstdCompressor) -> float:
+    """Bytes that the text adds to a passage, on average, so fractions of a byte count."""
+    return sum(len(plain.compress(passage + text)) - size for passage, size in passages) / len(passages)
+
+
 def language_classifier(passages: dict[str, bytes], margin: float = 0.003, level: int = 5) -> Callable[[Column], Column]:
     """A column function: text -> struct(lang, score, rejected).
 
     ``score`` is the share of the winner when every byte saved doubles a
     language's weight.  ``rejected`` marks texts whose runner-up is within
-    ``margin`` of the winner's size, and those without a letter (null and
+    ``margin`` of the winner's size (measured in fractions of a byte where the
+    margin is less than one byte), and those without a letter (null and
     empty texts too), which get the language ``und`` and score 0.  Ties go
     to the language that comes first in ``passages``.  Letter case plays no part.
     """
     names = list(passages)
     ready: list[zstandard.ZstdCompressor] = []  # built by each worker: compressors can't be shipped
+    plain: list[zstandard.ZstdCompressor] = []
+    short: list[list[tuple[bytes, int]]] = []
+
+    def ranked(sizes: list[float]) -> tuple[list[int], float, bool]:
+        order = sorted(range(len(names)), key=sizes.__getitem__)
+        best = sizes[order[0]]
+        return order, best, len(names) > 1 and sizes[order[1]] - best < margin * best
 
     def classify(texts: pa.Array) -> pa.Array:
         if not ready:
+            plain.append(zstandard.ZstdCompressor(level=level, write_content_size=False))
+            short.extend(short_passages(passages[name], plain[0]) for name in names)
             for name in names:
                 content = zstandard.ZstdCompressionDict(passages[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 content.precompute_compress(level=level)
@@ -84,10 +109,12 @@ def language_classifier(passages: dict[str, bytes], margin: float = 0.003, level
             if not names or not text or not LETTER.search(text):
                 out.append((UNKNOWN, 0.0, True))
                 continue
-            sizes = compressed_sizes(text.lower().encode("utf-8", "replace"), ready)
-            order = sorted(range(len(names)), key=sizes.__getitem__)
-            best = sizes[order[0]]
-            close = len(names) > 1 and sizes[order[1]] - best < margin * best
+            data = text.lower().encode("utf-8", "replace")
+            sizes: list[float] = compressed_sizes(data, ready)
+            order, best, close = ranked(sizes)
+            if close and margin * best < 1:
+                sizes = [added_bytes(data, own, plain[0]) for own in short]
+                order, best, close = ranked(sizes)
             out.append((names[order[0]], 1 / sum(math.pow(2, max(best - s, -60)) for s in sizes), close))
         lang, score, rejected = zip(*out, strict=True) if out else ((), (), ())
         return pa.StructArray.from_arrays(

@@ -197,6 +197,22 @@ def test_languages_of_held_out_texts(docs):
     assert {(r.f.lang, r.f.score, r.f.rejected) for r in odd} == {("und", 0.0, True)}
 
 
+def test_short_clean_texts_keep_their_language(spark, docs):
+    classify = language_id.language_classifier(language_id.language_passages(docs.where("doc_id < 60")))
+    rng = random.Random(8)
+    texts = [(n, lang, sentence(rng, n, letters)) for n in (1, 2, 3, 5, 20) for lang, letters in (("ab", "abcdefgh"), ("st", "stuvwxyz")) for _ in range(40)]
+    found = spark.createDataFrame(texts, "words int, lang string, text string").select("words", "lang", classify(F.col("text")).alias("f")).collect()
+    lost = Counter(r.words for r in found if r.f.rejected or r.f.lang != r.lang)
+    assert all(lost[n] <= 4 for n in (1, 2, 3, 5, 20)), lost
+
+
+def test_clean_labelled_documents_are_not_rejected(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    found = language_id.document_languages(spark, sf001).join(labels.where("quality = 1"), "doc_id").join(docs, "doc_id")
+    lost = found.groupBy(F.least(F.size(F.split("text", " ")), F.lit(20)).alias("words")).agg(F.sum(F.col("rejected").cast("int")).alias("lost"))
+    assert {r.words: r.lost for r in lost.collect() if r.lost} == {}
+
+
 def test_quality_ranking_orders_held_out_texts(spark):
     rng = random.Random(3)
     made = [(i, sentence(rng, 60) if i % 4 else " | ".join(sentence(rng, 60).split()), int(i % 4 > 0)) for i in range(200)]
