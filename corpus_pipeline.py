@@ -47,8 +47,8 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
-    return packing.packed_pieces(docs.select("doc_id", "text"), packing.vocabulary_file())
+    """The pieces of all documents with their token ids and their places in training sequences."""
+    return packing.packed_pieces(docs.select("doc_id", "text"), packing.vocabulary_file(), with_ids=True)
 
 
 STAGES = [

@@ -26,6 +26,8 @@ from paddock.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+#: Bytes of text whose pieces are packed together when they carry their ids, which take up to a few times as much.
+GROUP_BYTES = 32 << 20
 #: How the vocabulary's byte-pair encoding splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = re.compile(r"\s\s")
@@ -119,11 +121,11 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
     return bins, offsets
 
 
-def pack(pieces: DataFrame, documents: int, group_documents: int = 20_000, seed: int = 5) -> DataFrame:
+def pack(pieces: DataFrame, documents: int, group_documents: int = 20_000, seed: int = 5, dealt_by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``start`` and ``length``.
 
     ``documents`` is about how many documents there are; groups of about
-    ``group_documents`` of them, dealt by a hash of id and seed, are packed each on its own.
+    ``group_documents`` of them, dealt by a hash of the columns ``dealt_by`` and the seed, are packed each on its own.
     """
     groups = max(1, math.ceil(documents / group_documents))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
@@ -134,16 +136,24 @@ def pack(pieces: DataFrame, documents: int, group_documents: int = 20_000, seed:
         ids = (np.asarray(rows["pack_group"]).astype(np.int64) << 32) + bins
         return rows.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
 
-    group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)).cast("int")
+    group = F.pmod(F.xxhash64(*dealt_by, F.lit(seed)), F.lit(groups)).cast("int")
     return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInArrow(
         place, f"{kinds}, `sequence_id` long, `offset` long")
 
 
 def packed_pieces(docs: DataFrame, ranks_file: str, with_ids: bool = False) -> DataFrame:
-    """Every piece of every document of (doc_id, text) with its place in a sequence."""
+    """Every piece of every document of (doc_id, text) with its place in a sequence.
+
+    With ids, groups are bounded by their bytes, and pieces are dealt one by
+    one, so that neither a long document nor a frequent id fills a group.
+    """
     # The outer form: for the plain one, the planner would encode each text once more to look for empty arrays.
     pieces = docs.select("doc_id", token_pieces(F.col("text"), ranks_file, with_ids).alias("pieces")).selectExpr("doc_id", "inline_outer(pieces)")
-    return pack(pieces, docs.count())
+    if not with_ids:
+        return pack(pieces, docs.count())
+    documents, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    group = min(20_000, max(1, documents * GROUP_BYTES // max(size, 1)))
+    return pack(pieces, documents, group, dealt_by=("doc_id", "start", "ids_crc32"))
 
 
 def vocabulary_file() -> str:

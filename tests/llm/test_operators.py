@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import (
     language_id,
     language_model,
@@ -162,6 +163,18 @@ def test_packing_is_a_round_trip(docs, rows):
         assert at <= packing.SEQUENCE_TOKENS
 
 
+def test_pipeline_delivers_the_token_ids(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 40_000)
+    encoding = packing.load_encoding(packing.vocabulary_file())
+    ids: dict[int, bytes] = {}
+    pieces = corpus_pipeline.packed(spark, docs.where("doc_id != 106"), "").collect()
+    for p in sorted(pieces, key=lambda p: p.start):
+        ids[p.doc_id] = ids.get(p.doc_id, b"") + bytes(p.ids)
+    assert {i: encoding.decode(np.frombuffer(x, "<u4").tolist()[:-1]) for i, x in ids.items()} == {
+        r[0]: r[1] or "" for r in rows if r[0] not in (None, 106)}
+    assert len({p.sequence_id >> 32 for p in pieces}) > 1
+
+
 def test_chunked_encoding_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
