@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import language_id, mixing, near_duplicates, packing, personal_data
@@ -24,11 +24,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return found.where(~F.col("found.rejected")).select("doc.*")
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text, as ids may be missing or repeated; filled ids sort first."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id; a repeated id stays once."""
-    kept = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    chosen = docs.select(F.struct("*").alias("doc"), "doc_id").join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"]).select("doc.*")
+    """One document of each near-duplicate group: the one with the smallest id."""
+    groups = near_duplicates.near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("kept_key")).distinct()
+    chosen = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key")).join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+    return chosen.dropDuplicates(["row_key"]).select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +46,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    copies = mixing.mixed_copies(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0").select(
-        F.col("doc_id").alias("mixed_id"), "copies")
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    copies = mixing.mixed_copies(docs.withColumn("doc_id", row_key())).groupBy("doc_id").agg(F.max("copies").alias("copies")).where(
+        "copies > 0").select(F.col("doc_id").alias("mixed_key"), "copies")
+    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key")).join(copies, F.col("row_key") == F.col("mixed_key"))
     return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 

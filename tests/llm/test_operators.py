@@ -81,6 +81,16 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_documents_with_missing_or_repeated_ids_stay(spark):
+    rng = random.Random(9)
+    one, two, three, four = (sentence(rng, 60) for _ in range(4))
+    data = [(None, one, "s"), (None, two, "s"), (7, three, "s"), (7, four, "s"), (7, four, "s"), (8, three + " end", "s"), (None, four + " end", "s")]
+    frame = spark.createDataFrame(data, "doc_id long, text string, source string")
+    kept = corpus_pipeline.without_near_duplicates(spark, frame, "")
+    assert by_id(kept.collect()) == by_id([(None, one, "s"), (None, two, "s"), (7, three, "s"), (7, four, "s")])
+    assert {r.text for r in corpus_pipeline.mixed_to_weights(spark, kept, "").collect()} == {one, two, three, four}
+
+
 def test_links_of_large_buckets_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 0)
     rng = random.Random(1)
