@@ -24,7 +24,7 @@ from paddock.llm.tables import held_out, read_table
 UNKNOWN = "und"
 BLOCK_BYTES = 4096
 SHORT_PASSAGE, MOST_PASSAGES = 512, 256
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")  # letters, and signs such as ½ that count as numbers
 
 
 def language_passages(docs: DataFrame, slots: int = 256, passage_chars: int = 1024) -> dict[str, bytes]:
@@ -57,6 +57,10 @@ def language_passages(docs: DataFrame, slots: int = 256, passage_chars: int = 10
     return {lang: "\n".join(p for _, p in sorted(found[lang])).lower().encode() for lang in order}
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in WORD_SIGN.finditer(text))
+
+
 def compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
     """Bytes that the whole text takes with each dictionary, compressed in blocks."""
     blocks = [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
@@ -106,7 +110,7 @@ def language_classifier(passages: dict[str, bytes], margin: float = 0.003, level
         out = []
         for text in texts:
             text = text.as_py()
-            if not names or not text or not LETTER.search(text):
+            if not names or not text or not has_letter(text):
                 out.append((UNKNOWN, 0.0, True))
                 continue
             data = text.lower().encode("utf-8", "replace")

@@ -30,13 +30,15 @@ END_ID = 1
 GROUP_BYTES = 32 << 20
 #: How the vocabulary's byte-pair encoding splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: An end marker inside a text is one token of its own.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
 SPACES = re.compile(r"\s\s")
 
 
 class ChunkIds(dict):
     """Little-endian 32-bit ids of the text chunks between single spaces, encoded when first met."""
 
-    def __init__(self, encoding: tiktoken.Encoding, most: int = 700_000):
+    def __init__(self, encoding: tiktoken.Encoding, most: int = 300_000):
         super().__init__()
         self.encoding, self.most = encoding, most
 
@@ -49,6 +51,8 @@ class ChunkIds(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text.  A token never spans a single space between words, only starts with it."""
+        if MARKER in text:
+            return struct.pack("<I", MARKER_ID).join(map(self.encode, text.split(MARKER)))
         if SPACES.search(text):
             return self.plain(text)
         if len(self) > self.most:

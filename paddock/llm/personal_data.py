@@ -67,7 +67,7 @@ def checked_spans(text: str) -> list[Span]:
         at = text.find("@", at + 1)
     if DIGIT.search(text):
         for m in ADDRESS.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
                 found.append((m.start(), "ip", m.end()))
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
