@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+import weakref
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 _NAME = re.compile(r"^[a-z][a-z0-9_]*$")
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,7 +48,17 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     path = f"{ensure_checkpoint_dir(rows.sparkSession)}/rows_{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    read = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[read] = path
+    return read
+
+
+def discard(rows: DataFrame) -> None:
+    """Remove the files that ``stored`` wrote for these rows, once nothing reads them any more."""
+    path = _written.pop(rows, None)
+    if path is not None:
+        folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(rows.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 @dataclass

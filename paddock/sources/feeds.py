@@ -21,6 +21,7 @@ FEEDS = (
     "sprint_feed",
 )
 LINE_FEEDS = ("result_lines",)
+SERIES = ("series_results",)  # checked results of support series, not delivered in batches
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +30,7 @@ class SchemaMismatch(ValueError):
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table (``<tables_dir>/<name>.parquet``)."""
-    if name not in FEEDS + LINE_FEEDS:
+    if name not in FEEDS + LINE_FEEDS + SERIES:
         raise ValueError(f"unknown feed {name!r}")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
