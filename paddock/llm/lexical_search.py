@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import read_table
+from paddock.llm.tables import read_table, stored
 from paddock.llm.word_lists import fold_table, word_lists
-from paddock.session import stored
 
 TERMS = fold_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 POSTINGS_AT_ONCE = 1 << 20

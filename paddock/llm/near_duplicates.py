@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import read_table
+from paddock.llm.tables import read_table, stored
 from paddock.llm.word_hashes import scramble, shingle_sets, text_groups
 from paddock.operators.graph import connected_components
-from paddock.session import stored
 
 REGISTERS, BAND, MANTISSA = 128, 4, 10
 SMALL_BUCKET = 8
+BLOCK_SHINGLES = 1 << 19
 _FACTORS = np.random.default_rng(128).integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 
 
@@ -148,15 +148,18 @@ def pairs_in_small_buckets(mixed: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("set_id", "a").join(other, "bucket").where("a < b and component != other").select("a", "b").distinct()
 
 
-def links_in_large_buckets(mixed: DataFrame, sets: DataFrame, least: float, percent: int, block: int = 1024) -> DataFrame:
+def links_in_large_buckets(mixed: DataFrame, sets: DataFrame, least: float, percent: int) -> DataFrame:
     """Links (a, b) that connect the components of each bucket.
 
     The sets outside a bucket's largest component meet all its sets, block by
     block, and are confirmed there, so no pairs are listed but the links.
+    Blocks hold about ``BLOCK_SHINGLES`` shingles, or one larger set.
     """
-    rows = mixed.join(sets, "set_id")
-    rest = F.ceil((F.col("members") - F.col("main.n")) / block).cast("int")
-    whole = F.ceil(F.col("members") / block).cast("int")
+    blocks = lambda size: F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int")
+    outside = F.when(F.col("component") != F.col("main.component"), F.col("n_shingles")).otherwise(0)
+    sizes = mixed.join(sets.select("set_id", "n_shingles"), "set_id").groupBy("bucket").agg(blocks(F.col("n_shingles")).alias("whole"), blocks(outside).alias("rest"))
+    rows = mixed.join(sizes, "bucket").join(sets, "set_id")
+    rest, whole = F.col("rest"), F.col("whole")
     deal = lambda n: F.pmod(F.xxhash64("set_id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     # New column names on either side, as both come from the same rows.
@@ -184,20 +187,20 @@ def links_in_large_buckets(mixed: DataFrame, sets: DataFrame, least: float, perc
     return left.groupBy("bucket", "i", "j").cogroup(right.groupBy("bucket", "i", "j")).applyInArrow(compare, "a binary, b binary")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.15) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.27) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of (doc_id, text).
 
     Documents whose sets reach ``percent`` of their union are linked;
     ``component_id`` is the smallest id reachable over links and ``kept`` marks
     the document that has it.  A text without words links to nothing.  Pairs
-    whose estimate is more than ``slack`` (four standard deviations) below the
+    whose estimate is more than ``slack`` (seven standard deviations) below the
     threshold are not confirmed.
     """
     least = percent / 100 - slack
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), set_sketch(F.col("text")).alias("s")).select(
         "doc_id", "text_hash", "s.*"))
     sets = stored(rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_hash", "sketch", "n_shingles")).alias("m")).select("set_id", "m.*"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "sketch", "n_shingles")).alias("m")).select("set_id", "m.*").drop("no_id"))
     buckets = stored(shared_buckets(sets))
 
     candidates = sets.join(buckets.select("set_id").distinct(), "set_id").select("set_id", "doc_id", "text_hash")
@@ -223,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, slack: float = 0.1
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
     mixed = stored(mixed_buckets(buckets, labels))
     links = links.union(confirmed(estimated(pairs_in_small_buckets(mixed.where(F.col("members") <= SMALL_BUCKET))))).union(
-        links_in_large_buckets(mixed.where(F.col("members") > SMALL_BUCKET), sets.select("set_id", "sketch").join(values, "set_id"), least, percent))
+        links_in_large_buckets(mixed.where(F.col("members") > SMALL_BUCKET), sets.select("set_id", "sketch", "n_shingles").join(values, "set_id"), least, percent))
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
 
     grouped = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -19,7 +19,7 @@ _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _ODD = _RANDOM.integers(0, 1 << 64, 8, np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-SEGMENT = 1 << 20
+SEGMENT = 1 << 17
 
 
 @functools.cache
@@ -98,7 +98,7 @@ def shingle_sets(texts: list[bytes], size: int = 5) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def text_groups(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[list[bytes]]:
+def text_groups(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[list[bytes]]:
     """The texts in order, null as empty, in lists of about ``most_bytes`` or of one longer text."""
     group, size = [], 0
     for text in texts:

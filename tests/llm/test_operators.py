@@ -91,6 +91,13 @@ def test_documents_with_missing_or_repeated_ids_stay(spark):
     assert {r.text for r in corpus_pipeline.mixed_to_weights(spark, kept, "").collect()} == {one, two, three, four}
 
 
+def test_a_copy_without_id_leaves_the_group_its_smallest_id(spark):
+    text = sentence(random.Random(2), 40)
+    frame = spark.createDataFrame([(None, text), (5, text), (9, text + " end")], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(frame).collect()
+    assert by_id((r.doc_id, r.component_id, r.kept) for r in found) == by_id([(None, 5, False), (5, 5, True), (9, 5, False)])
+
+
 def test_links_of_large_buckets_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 0)
     rng = random.Random(1)
@@ -189,9 +196,8 @@ def test_chunked_encoding_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     chunks = packing.ChunkIds(packing.load_encoding(packing.vocabulary_file()))
-    for text in ["", " ", "a b", " a  b ", "it's  's\n\n x\ty", "été ß x", "x" * 5000, "<|endoftext|> y"]:
+    for text in ["", " ", "a b", " a  b ", "it's  's\n\n x\ty", "été ß x", "x" * 5000, "<|endoftext|> y", "a <|endoftext|><|endoftext|>b  c"]:
         assert np.frombuffer(chunks.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
@@ -305,3 +311,12 @@ def test_empty_table(docs):
     assert none.select(language_id.language_classifier(language_id.language_passages(none))(F.col("text"))).count() == 0
     vectors = nearest_vectors.usable_vectors(none.select("doc_id", F.array("score").alias("v")), "doc_id", "v")
     assert nearest_vectors.nearest(vectors, vectors).count() == 0
+
+
+def test_numbers_of_any_length_are_judged():
+    assert personal_data.checked_spans("0" * 5000 + "1.2.3.4")[0][1] == "ip"
+    assert personal_data.checked_spans("9" * 5000 + ".2.3.4") == []
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(language_id.has_letter, ["½ ² ① Ⅷ 12 _", ""])) and language_id.has_letter("½ é")
