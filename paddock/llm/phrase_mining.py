@@ -24,10 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import read_table
+from paddock.llm.tables import read_table, stored
 from paddock.llm.word_hashes import scramble
 from paddock.llm.word_lists import fold_table, word_lists
-from paddock.session import stored
 
 WORDS = fold_table(b" \t", b".,;:!?\n\x0b\x0c\r")
 BREAK = b"\xff"
@@ -35,7 +34,7 @@ LONGEST = 4
 RANKS = 1 << 16
 TILE = 1 << 10
 RANKED_BYTES = 64  # longer words get no rank, which bounds what every task holds
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 19
 FILTER_BITS = (1 << 16, 1 << 28)
 HASHED = 1 << 62
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -92,7 +91,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 for words in word_lists(text.as_py(), WORDS):
                     own.update(words)
                     del own[BREAK]
-                if sum(map(len, counts.values())) >= WORDS_AT_ONCE // 4:
+                if sum(map(len, counts.values())) >= WORDS_AT_ONCE // 2:
                     yield emit(counts)
                     counts = {}
         if any(counts.values()):
