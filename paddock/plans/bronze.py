@@ -9,6 +9,8 @@ text, case, white space, NULLs and repeated rows are kept untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from paddock.operators.sinks import replace_batch, write_table
 from paddock.plans.entities import ENTITIES, Entity
 from paddock.session import Lakehouse
 from paddock.sources.feeds import deliveries, delivered_rows, read_feed
-from paddock.sources.files import batch_path, read_csv, read_json, with_lineage
+from paddock.sources.files import batch_path, read_csv_by_name, read_json, with_lineage
 
 
 def stamp_load(delivered: DataFrame) -> DataFrame:
@@ -37,15 +39,13 @@ def read_landing(spark: SparkSession, entity: Entity, root: str, batch_id: str)
     """
     path = landing_path(entity, root, batch_id)
     if entity.fmt == "csv":
-        df = read_csv(spark, path, entity.schema)
-    elif entity.fmt == "json":
-        df = read_json(spark, path, entity.schema)
+        scans = read_csv_by_name(spark, path, entity.schema)
     else:
-        df = read_json(spark, path, entity.schema, multiline=True)
+        scans = [read_json(spark, path, entity.schema, multiline=entity.fmt != "json")]
     parent = root.rstrip("/").rsplit("/", 1)[0]
-    return with_lineage(df, relative_to=parent).select(
-        *entity.schema.fieldNames(), "source_file", "ingestion_timestamp"
-    )
+    return reduce(DataFrame.unionByName, [
+        with_lineage(df, relative_to=parent).select(*entity.schema.fieldNames(), "source_file", "ingestion_timestamp") for df in scans
+    ])
 
 
 def feed_batch(feed: DataFrame, entity: Entity, batch_id: str) -> DataFrame:

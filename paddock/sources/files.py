@@ -8,10 +8,11 @@ files) or ``sprints/`` (a folder of files that each hold one JSON array).
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 BATCH_ID = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
@@ -56,8 +57,9 @@ def with_lineage(df: DataFrame, relative_to: str | None = None) -> DataFrame:
 
 
 NOT_TEXT = "a text field holds a value that is not text"
+NOT_ONE_VALUE = "a record is not one whole JSON value"
 # What Spark says of files that a strict read refuses, as opposed to files that could not be read.
-REFUSALS = ("MALFORMED_RECORD", "CSV header does not conform", "CSV header is not equal", NOT_TEXT)
+REFUSALS = ("MALFORMED_RECORD", "CSV header does not conform", "CSV header is not equal", NOT_TEXT, NOT_ONE_VALUE)
 
 
 def is_refusal(error: Exception) -> bool:
@@ -71,7 +73,7 @@ def _files(spark: SparkSession):
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, infer: bool = False
 ) -> DataFrame:
     """Read CSV with a header; quotes inside a quoted field are doubled.
 
@@ -87,11 +89,30 @@ def read_csv(
     return reader.csv(path)
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at or below a path, by the column names of their headers; only headers are read."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in _files(spark).format("binaryFile").load(path).select("path").orderBy("path").collect():
+        found.setdefault(tuple(read_csv(spark, row["path"]).columns), []).append(row["path"])
+    return found
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> list[DataFrame]:
+    """Strict scans of CSV files, one for each order of the declared columns; other headers fail when read."""
+    scans = []
+    for header, files in files_by_header(spark, path).items():
+        declared = StructType([schema[name] for name in header]) if sorted(header) == sorted(schema.names) else schema
+        scans.append(read_csv(spark, files, declared))
+    return scans
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of CSV files as text; files whose header differs from the first one's are an error."""
-    names = read_csv(spark, path).columns
-    schema = StructType([StructField(n, StringType()) for n in names])
-    return _files(spark).option("header", True).option("escape", '"').option("enforceSchema", False).schema(schema).csv(path)
+    """Every column of CSV files as text, matched by name; a file without a column has NULL there."""
+    scans = []
+    for header, files in files_by_header(spark, path).items():
+        schema = StructType([StructField(name, StringType()) for name in header])
+        scans.append(_files(spark).option("header", True).option("escape", '"').schema(schema).csv(files))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
 def _open_text(kind: DataType) -> DataType:
@@ -111,6 +132,17 @@ def _exact_text(value: Column, kind: DataType) -> Column:
         value.isNotNull() & ~F.is_variant_null(value), F.raise_error(F.lit(NOT_TEXT)).cast("string"))
 
 
+def _whole_value(text: Column) -> Column:
+    """The text if it is one JSON value and nothing else; raises otherwise.
+
+    A JSON parser stops after the first value, so the text is parsed as the
+    first of two elements: only a single whole value leaves the second in its place.
+    """
+    end = "~end of record~"
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')), ArrayType(StringType()))
+    return F.when((F.size(pair) == 2) & (F.element_at(pair, -1) == end), text).otherwise(F.raise_error(F.lit(NOT_ONE_VALUE)).cast("string"))
+
+
 def read_json(
     spark: SparkSession,
     path: str,
@@ -121,12 +153,13 @@ def read_json(
     """Read JSON lines (or, with ``multiline``, whole-file JSON documents) against a declared schema.
 
     ``strict`` aborts on a malformed or mistyped record, numbers in text fields
-    included.  Missing fields read as NULL and unknown fields are ignored.  A
+    and text after a record included.  Missing fields read as NULL and unknown fields are ignored.  A
     strict read only fails once the columns are materialised, so load jobs
     write or aggregate every column.
     """
-    reader = _files(spark).option("multiLine", multiline)
     if not strict:
-        return reader.schema(schema).json(path)
-    rows = reader.schema(_open_text(schema)).option("mode", "FAILFAST").json(path)
+        return _files(spark).option("multiLine", multiline).schema(schema).json(path)
+    text = _files(spark).text(path, wholetext=multiline).where(F.trim("value") != "")
+    records = F.from_json(_whole_value(F.col("value")), ArrayType(_open_text(schema)), {"mode": "FAILFAST"})
+    rows = text.select(F.inline(records))
     return rows.select(*[_exact_text(F.col(f.name), f.dataType).alias(f.name) for f in schema])
