@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.session import ensure_checkpoint_dir
+from paddock.session import discard, stored
 from paddock.sources.files import check_batch_id
 
 STAGING = "__staging"
@@ -186,26 +186,25 @@ def upsert(
 
     # Only delivered rows that change something are merged: new keys, or
     # versions not older than the stored one.  Finding them reads just the key
-    # and version columns of the partitions the delivery names; the changing
-    # rows (at most the delivery) are checkpointed, and only the partitions
-    # holding them are rewritten.  A stale delivery rewrites nothing.
-    ensure_checkpoint_dir(spark)
-    stored = target
+    # and version columns of the partitions the delivery names, and only the
+    # partitions holding them are rewritten.  A stale delivery rewrites nothing.
+    # The delivery and its changing rows are written once each, as both are read again.
+    delivered = stored(source)
+    present = target
     if partition_by:
-        stored = stored.where(F.col(partition_by).isin(_values(source, partition_by)))
-    stored = stored.select(*keys, F.col(version).alias("t__version"))
-    source = (
-        source.join(stored, keys, "left")
+        present = present.where(F.col(partition_by).isin(_values(delivered, partition_by)))
+    present = present.select(*keys, F.col(version).alias("t__version"))
+    source = stored(
+        delivered.join(present, keys, "left")
         .where(F.col("t__version").isNull() | (F.col(version) >= F.col("t__version")))
         .drop("t__version")
-        .checkpoint()
     )
+    discard(delivered)
     if partition_by:
         touched = _values(source, partition_by)
-        if not touched:
-            return
         target = target.where(F.col(partition_by).isin(touched))
-    elif source.isEmpty():
+    if source.isEmpty():
+        discard(source)
         return
 
     values = [c for c in source.columns if c not in keys]
@@ -229,3 +228,4 @@ def upsert(
         overwrite_partitions(merged, table)
     else:
         write_table(merged, table)
+    discard(source)
