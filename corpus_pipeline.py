@@ -8,15 +8,31 @@ Parquet before the next one reads it, so a lost executor costs no stage twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import language_id, mixing, near_duplicates, packing, personal_data
-from paddock.llm.tables import held_out, read_table
+from paddock.llm.tables import BATCH_ROWS, held_out, read_table
 from paddock.session import ensure_checkpoint_dir
 
 
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """From this stage on the session's Python tasks get 1000 texts at a time, which bounds what their workers hold.
+
+    The setting stays, as the result of a stage is only computed when it is written.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_ROWS, "1000")
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is clear; texts without a letter and undecided ones go."""
     classify = language_id.language_classifier(language_id.language_passages(docs.where(~held_out(F.col("doc_id"), 4))))
@@ -29,6 +45,7 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+@in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
     groups = near_duplicates.near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"))
@@ -37,6 +54,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
     return chosen.dropDuplicates(["row_key"]).select("doc.*")
 
 
+@in_small_batches
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document with its personal data redacted."""
     return docs.select(*[
@@ -44,6 +62,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
     ]).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@in_small_batches
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
     copies = mixing.mixed_copies(docs.withColumn("doc_id", row_key())).groupBy("doc_id").agg(F.max("copies").alias("copies")).where(
@@ -52,6 +71,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in training sequences."""
     return packing.packed_pieces(docs.select("doc_id", "text"), packing.vocabulary_file(), with_ids=True)

@@ -27,7 +27,7 @@ from paddock.llm.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Bytes of text whose pieces are packed together when they carry their ids, which take up to a few times as much.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 8 << 20
 #: How the vocabulary's byte-pair encoding splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: An end marker inside a text is one token of its own.
