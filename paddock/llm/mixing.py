@@ -4,7 +4,9 @@ A source's target, divided by its size, is how often each of its documents is
 expected in the mix.  The whole part is certain: so many copies are taken.
 For the fraction, every document draws random odds; ranked by those odds
 divided by its inclusion odds, the first documents are taken until the
-source's missing words are made up.
+source's missing words are made up.  Inclusion odds grow with a document's
+number of words: one more copy of a long text brings more to the source than
+many more copies of short ones, of which models learn the repetition.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def source_key(source: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """(key, source_size, target) from (source, key, source_size).
+    """(key, source_size, documents, target) from (source, key, source_size, documents).
 
     Sources are weighted in code-point order, null last.  The level is the
     number of words a unit of weight gets once the sources that reach their
@@ -43,17 +45,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     level = (F.sum("source_size").over(all_sources) * SHARE - spent) / (
         F.sum("w").over(all_sources) - F.coalesce(F.sum("w").over(fuller), F.lit(0.0)))
     return weighted.withColumn("level", level).withColumn("level", F.max("level").over(all_sources)).select(
-        "key", "source_size", F.least(F.col("source_size") * MOST_COPIES, F.col("level") * F.col("w")).alias("target"))
+        "key", "source_size", "documents", F.least(F.col("source_size") * MOST_COPIES, F.col("level") * F.col("w")).alias("target"))
 
 
-def draws(rows: DataFrame, seed: int) -> DataFrame:
+def draws(rows: DataFrame) -> DataFrame:
     """Add ``rank``, between 0 and 1 and growing with random odds / inclusion odds.
 
-    The draw depends on the seed and the id, so reruns agree.
+    ``chance`` is the share of its source's words still to be taken, and
+    ``number`` a random whole number.  A document of average size has that
+    chance; the odds of others are to its odds as their sizes are.
     """
-    u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = (u / (1 - u)) / (F.col("chance") / (1 - F.col("chance")))
-    return rows.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)))
+    u = (F.pmod("number", F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    inclusion = F.col("chance") / (1 - F.col("chance")) * F.col("size") * F.col("documents") / F.col("source_size")
+    odds = u / (1 - u) / inclusion
+    return rows.withColumn("rank", F.when((F.col("chance") > 0) & (F.col("size") > 0), odds / (1 + odds)))
 
 
 def rank_limits(ranked: DataFrame) -> DataFrame:
@@ -86,19 +91,22 @@ def rank_limits(ranked: DataFrame) -> DataFrame:
 def mixed_copies(docs: DataFrame, seed: int = 7) -> DataFrame:
     """(doc_id, key, size, source_size, target, copies) for every row of (doc_id, text, source).
 
-    A document's size is its number of words.  Repeated rows draw alike.
+    A document's size is its number of words.  The draw depends on the seed,
+    the id and the text, so reruns agree and repeated rows draw alike.
     Documents without words have no part in a target; they get the certain copies only.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", source_key(F.col("source")).alias("key"),
-                        F.size(words_of(F.col("text"))).cast("long").alias("size")).checkpoint()
-    targets = source_targets(sized.groupBy("source", "key").agg(F.sum("size").alias("source_size")))
+                        F.size(words_of(F.col("text"))).cast("long").alias("size"),
+                        F.xxhash64("doc_id", "text", F.lit(seed)).alias("number")).checkpoint()
+    targets = source_targets(sized.groupBy("source", "key").agg(
+        F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("documents")))
     expected = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
     whole = F.floor(expected + 1e-9)
     rows = draws(
         sized.drop("source").join(targets, "key").withColumn("whole", whole)
         .withColumn("chance", F.greatest(expected - whole, F.lit(0.0)))
-        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")), seed).checkpoint()
+        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))).checkpoint()
     taken = F.col("whole") + (F.col("rank") <= F.coalesce(F.col("limit"), F.lit(-1.0))).cast("long")
     return rows.join(rank_limits(rows), "key", "left").select(
         "doc_id", "key", "size", "source_size", "target", F.coalesce(taken, F.col("whole")).alias("copies"))

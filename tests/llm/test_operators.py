@@ -159,6 +159,38 @@ def test_mix_meets_targets(docs):
         assert abs(sum(r.copies * r["size"] for r in own) - target) <= largest / 2
 
 
+def targets_by_filling(sizes: dict) -> dict:
+    """Targets by the rule in words: share by weight, fill what is above its limit, share the rest again."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
+    left, open_, targets = 1.5 * sum(sizes.values()), set(names), {}
+    while True:
+        unit = left / sum(weights[s] for s in open_)
+        full = {s for s in open_ if unit * weights[s] > 2 * sizes[s]}
+        targets |= {s: 2.0 * sizes[s] if s in full else unit * weights[s] for s in open_}
+        if not full:
+            return targets
+        left, open_ = left - sum(targets[s] for s in full), open_ - full
+
+
+@pytest.mark.parametrize("sizes", [{"a": 100, "b": 100, "c": 100, "d": 100}, {"a": 10, "b": 900, "c": 5, "d": 300, None: 40}, {"a": 7}])
+def test_source_targets_follow_the_weights(spark, sizes):
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    found = {r.key: r.target for r in mixing.mixed_copies(docs).collect()}
+    assert found == pytest.approx({"" if s is None else f"={s}": t for s, t in targets_by_filling(sizes).items()})
+
+
+def test_long_documents_are_drawn_more_often(spark):
+    rows = [(i if i % 3 else None, f"n{i} " + "w " * (9 if i % 2 else 89), "s") for i in range(4000)]
+    found = mixing.mixed_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    twice = {n: sum(r.copies == 2 for r in found if r["size"] == n) / 2000 for n in (10, 90)}
+    assert abs(sum(r.copies * r["size"] for r in found) - found[0].target) <= 45
+    # The odds of both sizes are as 9 to 1.
+    assert twice[90] / (1 - twice[90]) == pytest.approx(9 * twice[10] / (1 - twice[10]), rel=0.35)
+    without_id = {r.copies for r in found if r.doc_id is None}
+    assert without_id == {1, 2}
+
+
 def test_packing_is_a_round_trip(docs, rows):
     ranks = packing.vocabulary_file()
     encoding = packing.load_encoding(ranks)
