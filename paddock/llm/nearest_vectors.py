@@ -86,15 +86,15 @@ def search_block(queries: pa.Table, rows: pa.Table, k: int, visits: int, share:
     return pa.table({"query_id": join(out_q, pa.int64()), "vec_id": join(out_v, pa.int64()), "score": join(out_s, pa.float64())})
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = 96, least_reranked: int = 3000,
-            share: float = 0.05, block_rows: int = 8192, query_rows: int = 4096) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = 96, reranked: float = 4.0,
+            block_rows: int = 8192, query_rows: int = 4096) -> DataFrame:
     """The ``k`` nearest rows of each query by inner product: (query_id, rank, vec_id, score).
 
     ``vectors`` and ``queries`` are (vec_id, embedding) as ``usable_vectors``
     gives them.  A query's own id is no candidate of its own.  Both sides meet in
-    blocks of bounded size, so no task grows with the table.  Of each block the
-    ``share`` nearest by footrule are reranked, or a larger share where that
-    makes fewer than ``least_reranked`` in all.
+    blocks of bounded size, so no task grows with the table.  Of n rows,
+    ``reranked`` * sqrt(k * n) are reranked, the nearest by footrule of every
+    block: half of a small table, and an ever smaller share of larger ones.
     """
     pivots = choose_pivots(vectors)
     total, asked = vectors.count(), queries.count()
@@ -105,10 +105,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = 9
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = places(queries).withColumn("qb", block(query_blocks)).withColumn("vb", each(row_blocks))
     right = places(vectors).withColumn("vb", block(row_blocks)).withColumn("qb", each(query_blocks))
-    depth = max(share, least_reranked / max(total, 1))
+    share = min(1.0, reranked * math.sqrt(k / max(total, 1)))
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
-        return search_block(a, b, k, visits, depth)
+        return search_block(a, b, k, visits, share)
 
     found = left.groupBy("qb", "vb").cogroup(right.groupBy("qb", "vb")).applyInArrow(
         search, "query_id long, vec_id long, score double")

@@ -239,7 +239,7 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     odd = [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] + [1.0] * 15), (5003, [None] + [1.0] * 15), (0, x[0].tolist())]
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<double>")
     vectors = nearest_vectors.usable_vectors(frame)
-    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10, least_reranked=800, block_rows=1500).collect()
+    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10, block_rows=1500).collect()
     hits = 0
     for q in range(0, 4000, 100):
         scores = x @ x[q]
