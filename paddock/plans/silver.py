@@ -210,6 +210,13 @@ def log_batch(lh: Lakehouse, entity: Entity, batch_id: str, state: tuple) -> Non
         row.write.format("parquet").saveAsTable(table)
 
 
+def forget_batch(lh: Lakehouse, entity: Entity, batch_id: str) -> None:
+    """Take a delivery off the log, so that it is applied again when it is next delivered."""
+    table = _batch_log(lh, entity)
+    if lh.spark.catalog.tableExists(table):
+        write_table(lh.spark.table(table).where(F.col("batch_id") != F.lit(batch_id)), table)
+
+
 def apply_batch(lh: Lakehouse, entity: Entity, rows: DataFrame, batch_id: str) -> str:
     """Replace one batch in bronze, then upsert its conformed rows into silver."""
     btable = bronze.load_batch(lh, entity, rows, batch_id)
