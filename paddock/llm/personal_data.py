@@ -9,6 +9,7 @@ threshold calibrated for its kind decides.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import random
 import re
@@ -32,12 +33,14 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-
-GENERATORS = {
-    "email": re.compile(r"[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,64}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,64}){1,4}", re.I),
-    "number": re.compile(r"(?<![\w.+-])\(?[0-9][0-9 ().-]{5,24}[0-9](?![\w-])"),
-    "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{12,}"),
-}
+WORD = re.compile(r"[\w-]")
+
+GENERATORS = ("email", "number", "secret")
+DISGUISED = re.compile(r"[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,64}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,64}){1,4}", re.I)
+NUMBER_RUN = re.compile(r"(?<![\w.+-])\(?[0-9][0-9 ().-]{6,}+")
+NUMBER_FORM = re.compile(  # looks ahead only, so that numbers are found at every start, overlapping ones included
+    r"(?<![\w.+-])(?=((?:\(0?[0-9]{3}\)|0?[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-]))")
+SECRET = re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{12,}+")
 PHONE_CUE = re.compile(r"\b(?:tel|phone|call|mobile|fax|cell)\b\W*$", re.I)
 ID_CUE = re.compile(r"\b(?:ssn|passport|social security|tax id|insurance)\b\W*$", re.I)
 SECRET_CUE = re.compile(r"(?:token|secret|key|password|passwd|pwd|bearer)\W*$", re.I)
@@ -79,11 +82,24 @@ def checked_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def proposals(text: str) -> list[tuple[str, int, int]]:
-    """Everything that might be personal data, by generator; spans may overlap."""
-    disguised = any(at in text for at in ("(at)", "[at]", "(AT)", "[AT]"))
-    names = ["email"] * disguised + ["number", "secret"] * bool(DIGIT.search(text))
-    return [(name, m.start(), m.end()) for name in names for m in GENERATORS[name].finditer(text)]
+def proposals(text: str) -> set[tuple[str, int, int]]:
+    """Everything that might be personal data, by generator; spans may overlap.
+
+    Numbers are proposed both as the longest run of digits and separators and
+    in each usual form, wherever one starts: two numbers in a row, or a number
+    and a year, are one run but hold numbers of their own.
+    """
+    found = set()
+    if any(at in text for at in ("(at)", "[at]", "(AT)", "[AT]")):
+        found.update(("email", *m.span()) for m in DISGUISED.finditer(text))
+    if DIGIT.search(text):
+        for m in NUMBER_RUN.finditer(text):
+            end = m.start() + len(m[0].rstrip(" ().-"))
+            if end - m.start() >= 7 and not WORD.match(text, end):
+                found.add(("number", m.start(), end))
+        found.update(("number", *m.span(1)) for m in NUMBER_FORM.finditer(text))
+        found.update(("secret", *m.span()) for m in SECRET.finditer(text) if DIGIT.search(text, *m.span()))
+    return found
 
 
 def span_features(name: str, text: str, start: int, end: int) -> list[float]:
@@ -92,7 +108,7 @@ def span_features(name: str, text: str, start: int, end: int) -> list[float]:
     digits, letters = sum(c.isdigit() for c in span), sum(c.isalpha() for c in span)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:], strict=False))
     return [
-        list(GENERATORS).index(name), len(span), digits, digits / len(span), letters / len(span), len(set(span)) / len(span),
+        GENERATORS.index(name), len(span), digits, digits / len(span), letters / len(span), len(set(span)) / len(span),
         changes, len(re.findall(r"[ ().-]", span)), sum(c.isupper() for c in span) / len(span),
         bool(PHONE_FORM.fullmatch(span)), bool(ID_FORM.fullmatch(span)), bool(DATE_FORM.match(span)),
         bool(PHONE_CUE.search(left)), bool(ID_CUE.search(left)), bool(SECRET_CUE.search(left)), bool(OTHER_CUE.search(left)),
@@ -122,6 +138,8 @@ def example(rng: random.Random) -> tuple[str, str, int, int, bool]:
         ("number", False, rng.choice(["order ", "no. ", "invoice ", word() + " "]), d(rng.randint(7, 14))),
         ("number", False, word() + " ", " ".join(d(rng.randint(1, 3)) for _ in range(rng.randint(4, 6)))),
         ("number", False, rng.choice(["isbn ", "version ", "pages "]), f"{d(3)}-{d(1)}-{d(4)}-{d(4)}-{d(1)}"),
+        ("number", False, rng.choice(["", "call ", "tel: ", word() + " "]), f"{phone()} {rng.choice([phone(), year(), d(2)])}"),
+        ("secret", False, rng.choice(["", "call ", "tel: ", "ssn ", word() + " "]), rng.choice([f"{d(3)}-{d(3)}-{d(4)}", f"{d(4)}-{d(2)}-{d(5)}", d(14)])),
         ("secret", False, word() + " ", rng.choice("_-/").join([word(4), word(5), d(rng.randint(1, 4)), word(3)])),
         ("secret", False, word() + " ", word(8, 14) + word(4) + d(rng.randint(1, 4))),
         ("secret", False, rng.choice(["commit ", "build "]), mixed(39, "abcdef")),
@@ -155,15 +173,36 @@ def proposal_judge(examples: int = 4000, precision: float = 0.995, seed: int = 1
 
 
 def personal_spans(text: str, trees: BoostedTrees, limits: dict[str, float]) -> tuple[list[Span], list[Span]]:
-    """The checked spans of a text, and all spans: those and the accepted proposals that overlap none before them."""
+    """The checked spans of a text, and all spans: those and the accepted proposals that overlap none of them.
+
+    Of accepted proposals that overlap each other the likeliest stays; of equally likely ones the longest, then the first.
+    """
     base = checked_spans(text)
-    found = list(base)
+    taken = []  # places of spans without overlap, in order
+    for start, _, end in base:
+        if taken and start < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(taken[-1][1], end))
+        else:
+            taken.append((start, end))
+
+    def free(start: int, end: int) -> int | None:
+        """Where a span belongs among those taken, if it overlaps none."""
+        at = bisect.bisect_left(taken, (end,))
+        return at if not at or taken[at - 1][1] <= start else None
+
+    accepted = []
     for name, start, end in proposals(text):
-        if any(start < s[2] and s[0] < end for s in found):
-            continue
-        if trees.log_odds(span_features(name, text, start, end)) >= limits[name]:
-            kind = name if name != "number" else "id" if ID_FORM.fullmatch(text[start:end]) else "phone"
-            found.append((start, kind, end))
+        if free(start, end) is not None:
+            odds = trees.log_odds(span_features(name, text, start, end))
+            if odds >= limits[name]:
+                accepted.append((-odds, start - end, start, name))
+    found = list(base)
+    for _, length, start, name in sorted(accepted):
+        end = start - length
+        at = free(start, end)
+        if at is not None:
+            taken.insert(at, (start, end))
+            found.append((start, name if name != "number" else "id" if ID_FORM.fullmatch(text[start:end]) else "phone", end))
     return base, sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
@@ -172,20 +211,20 @@ def listed(spans: list[Span]) -> str:
 
 
 def personal_data(text: Column) -> Column:
-    """struct(n_email, n_ip, n_card, n_phone, base, spans): counts of checked spans, and both lists as text.
+    """struct(n_email, n_ip, n_card, n_phone, n_spans, base, spans): counts of checked and of all spans, and both lists as text.
 
     Places are code points, ends exclusive.  A null text is an empty one.
     """
     trees, limits = proposal_judge()
-    kinds = [pa.int64()] * 4 + [pa.string()] * 2
-    names = [f"n_{k}" for k in BASE_KINDS] + ["base", "spans"]
+    kinds = [pa.int64()] * 5 + [pa.string()] * 2
+    names = [f"n_{k}" for k in BASE_KINDS] + ["n_spans", "base", "spans"]
 
     def compute(texts: pa.Array) -> pa.Array:
         rows = []
         for t in texts:
             base, spans = personal_spans(t.as_py() or "", trees, limits)
-            rows.append((*[sum(s[1] == k for s in base) for k in BASE_KINDS], listed(base), listed(spans)))
-        columns = zip(*rows, strict=True) if rows else [[]] * 6
+            rows.append((*[sum(s[1] == k for s in base) for k in BASE_KINDS], len(spans), listed(base), listed(spans)))
+        columns = zip(*rows, strict=True) if rows else [[]] * 7
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return F.arrow_udf(compute, ", ".join(f"{n} {'long' if n[:2] == 'n_' else 'string'}" for n in names))(text)
@@ -211,4 +250,4 @@ def redacted(text: Column) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("p"))
-    return docs.select("doc_id", *[f"p.n_{k}" for k in BASE_KINDS], F.sha2(F.col("p.base").cast("binary"), 256).alias("base_sha256"), "p.spans")
+    return docs.select("doc_id", *[f"p.n_{k}" for k in BASE_KINDS], F.sha2(F.col("p.base").cast("binary"), 256).alias("base_sha256"), "p.spans", "p.n_spans")

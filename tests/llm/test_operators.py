@@ -293,6 +293,40 @@ def test_personal_data():
     assert not any(text[a:b].startswith("2021") for a, _, b in spans)
 
 
+@pytest.mark.parametrize(("text", "expected"), [  # made-up numbers
+    ("521-555-6210 521-555-6211", [(0, "phone", 12), (13, "phone", 25)]),
+    ("call 521-555-6210 2019 again", [(5, "phone", 17)]),
+    ("(521) 555-6210, 0201 555 1234", [(0, "phone", 14), (16, "phone", 29)]),
+    ("ssn 123-45-6789", [(4, "id", 15)]),
+    ("in 1999-2004, pages 12", []),
+])
+def test_likeliest_of_overlapping_numbers_is_personal_data(text, expected):
+    assert personal_data.personal_spans(text, *personal_data.proposal_judge())[1] == expected
+
+
+def by_plain_patterns(text: str) -> list[tuple]:
+    """The checked spans as the plain definition of each kind gives them."""
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and sum(
+            sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits(t)))) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    }
+    found = [(m.start(), k, m.end()) for k, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0])]
+    return sorted(found, key=lambda s: (s[0], list(kinds).index(s[1])))
+
+
+def test_checked_spans_equal_plain_patterns():
+    rng = random.Random(8)
+    parts = ["1", "25", "255", "300", ".", ".", "-", " ", "+", "@", "a", "b.c", "(", ")", "é", "4390698575873170", "10.0.0.1", "x@y.org"]
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        base, spans = personal_data.personal_spans(text, *personal_data.proposal_judge())
+        assert base == by_plain_patterns(text) and set(base) <= set(spans)
+
+
 def test_personal_data_of_odd_rows(docs):
     found = docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("p")).collect()
     assert len(found) == docs.count() and all(r.p.base == "" for r in found)
