@@ -204,7 +204,10 @@ def search_blocks(contexts: DataFrame) -> DataFrame:
 
 
 def count_strings(contexts: DataFrame) -> DataFrame:
-    """The same as ``search_blocks`` for anchors with too many contexts for one block, by counting strings."""
+    """The same as ``search_blocks`` for anchors with too many contexts for one block, by counting strings.
+
+    Equal strings have equal anchors, so a string is known by the hashes of both, over 100 bits together.
+    """
 
     def strings(values: pa.Array) -> pa.Array:
         out = []
@@ -215,8 +218,13 @@ def count_strings(contexts: DataFrame) -> DataFrame:
         return pa.array(out, pa.list_(pa.int64()))
 
     rows = contexts.select("anchor", "content", F.posexplode_outer(F.arrow_udf(strings, "array<long>")("bytes")).alias("first", "string"))
-    several = rows.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    return rows.join(several, "string").select("anchor", "content", "first", F.col("first").alias("last"))
+    several = rows.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "string")
+    return rows.join(several, ["anchor", "string"]).select("anchor", "content", "first", F.col("first").alias("last"))
+
+
+def row_id(doc_id: Column, text: Column) -> Column:
+    """128 bits that tell rows apart; 64 would let some of many billion rows share their cuts."""
+    return F.struct(F.xxhash64(doc_id, text).alias("a"), F.xxhash64(F.lit("row"), text, doc_id).alias("b"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -226,7 +234,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that also starts elsewhere, in the same text or another; both places lose
     it.  A null text is an empty one; texts below 200 bytes stay whole.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = docs.select("doc_id", "text", row_id(F.col("doc_id"), F.col("text")).alias("row"))
     # Outer explodes here: for plain ones, the planner would run the functions once more to look for empty arrays.
     rows = stored(texts.select("row", F.explode_outer(contexts_column(F.col("text"))).alias("c")).select("row", "c.*").where("anchor is not null"))
 

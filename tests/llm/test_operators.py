@@ -129,6 +129,13 @@ def test_many_contexts_of_an_anchor_are_counted_alike(docs, monkeypatch):
     assert by_id((r.doc_id, bytes(r.kept)) for r in repeated_passages.without_repeats(docs).collect()) == searched
 
 
+def test_rows_that_share_half_an_id_keep_their_own_cuts(docs, monkeypatch):
+    cuts = lambda: by_id((r.doc_id, bytes(r.kept)) for r in repeated_passages.without_repeats(docs).collect())
+    expected, whole_id = cuts(), repeated_passages.row_id
+    monkeypatch.setattr(repeated_passages, "row_id", lambda *row: whole_id(*row).withField("a", F.lit(0).cast("long")))
+    assert cuts() == expected
+
+
 def test_quality_rule_measurements(docs, rows):
     expected = []
     for i, text, *_ in rows:
