@@ -2,6 +2,7 @@
 
 * ``write_table``    - replace all rows; the old rows stay readable until the new ones are complete
 * ``replace_batch``  - replace only one batch of a table partitioned by ``batch_id``
+* ``replace_batches`` - the same for several batches in one write
 * ``upsert``         - insert new keys, update matched keys from a batch that is not older, delete nothing
 
 Parquet tables have no MERGE and ignore ``replaceWhere``, so the sinks are
@@ -139,6 +140,27 @@ def replace_batch(df: DataFrame, table: str, batch_id: str, column: str = "batch
     overwrite_partitions(stamped, table)
 
 
+def replace_batches(df: DataFrame, table: str, batch_ids: Sequence[str], column: str = "batch_id") -> None:
+    """Replace the listed batches of ``table`` by the rows of ``df``, which carry their batch, in one write.
+
+    As with ``replace_batch``, other batches survive and a listed batch without
+    rows is removed.  Rows of a batch that is not listed are refused.
+    """
+    for batch_id in batch_ids:
+        check_batch_id(batch_id)
+    delivered = set(_values(df, column))
+    if not delivered <= set(batch_ids):
+        raise ValueError(f"{table}: rows of batches that are not to be replaced: {sorted(map(str, delivered - set(batch_ids)))}")
+    spark = df.sparkSession
+    if not _exists(spark, table):
+        create_partitioned(df, table, column)
+        return
+    if delivered:
+        overwrite_partitions(df, table)
+    for batch_id in sorted(set(batch_ids) - delivered):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{batch_id}')")
+
+
 def _values(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column in ``df`` (one per partition, so a short list)."""
     return [r[0] for r in df.select(column).distinct().collect()]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.conform import drop_null_keys, keep_one_per_key
-from paddock.operators.sinks import SchemaConflict, replace_batch, upsert, write_table
+from paddock.operators.sinks import SchemaConflict, replace_batch, replace_batches, upsert, write_table
 from paddock.session import Lakehouse
 
 
@@ -71,6 +71,21 @@ def test_other_batches_survive_and_batch_id_is_checked(spark, lh):
             replace_batch(_rows(spark, [("a", "1")]), t, bad)
 
 
+def test_several_batches_are_replaced_at_once(spark, lh):
+    t = lh.table("bronze", "several")
+    rows = lambda *r: spark.createDataFrame(list(r), "circuit_id string, locality string, batch_id string")
+    replace_batches(rows(("a", "1", "2025-01"), ("b", "2", "2025-02"), ("c", "3", "2025-03")), t, ["2025-01", "2025-02", "2025-03"])
+    replace_batches(rows(("d", "4", "2025-02"), ("d", "4", "2025-02")), t, ["2025-01", "2025-02"])  # nothing left of 2025-01
+    expected = [("c", "3", "2025-03"), ("d", "4", "2025-02"), ("d", "4", "2025-02")]
+    assert _business(spark, t) == expected
+    for row, batches in ((("e", "5", "2025-03"), ["2025-01"]), (("e", "5", None), ["2025-01"]), (("e", "5", "10"), ["10"])):
+        with pytest.raises(ValueError):
+            replace_batches(rows(row), t, batches)
+    assert _business(spark, t) == expected
+    replace_batches(rows(), t, ["2025-02", "2025-03"])
+    assert spark.table(t).count() == 0
+
+
 def test_batch_filter_prunes_partitions(spark, lh):
     t = lh.table("bronze", "y")
     replace_batch(_rows(spark, [("a", "1")]), t, "2025-01")
