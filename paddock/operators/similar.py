@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHORT = 40
 
 
-def _positions(text: Column) -> Column:
-    """1 to the length of a text, and 1 for the empty text."""
-    return F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+def _after_deletions(texts: DataFrame, most: int) -> DataFrame:
+    """(text, rest): a hash of the text and of everything that deleting up to ``most`` characters leaves of it, each once."""
+    def left(text: str) -> list[str]:
+        found = newest = {text}
+        for _ in range(most):
+            newest = {t[:i] + t[i + 1:] for t in newest for i in range(len(t))}
+            found = found | newest
+        return list(found)
 
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([left(t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
-def _without_one(texts: Column) -> Column:
-    """The texts and all that deleting one character from one of them leaves."""
-    shorter = F.transform(texts, lambda t: F.transform(_positions(t), lambda i: F.concat(F.substr(t, F.lit(1), i - 1), F.substr(t, i + 1))))
-    return F.array_union(texts, F.flatten(shorter))
+    rests = texts.select("text", F.explode(F.arrow_udf(compute, "array<string>")("text")).alias("rest"))
+    return rests.select("text", F.xxhash64("rest").alias("rest"))
 
 
 def _candidates_by_deletions(texts: DataFrame, most: int) -> DataFrame:
-    """Two texts within ``most`` edits share a text that deleting up to ``most`` characters from each leaves."""
-    left = reduce(lambda texts, _: _without_one(texts), range(most), F.array("text"))
-    rest = texts.select("text", F.explode(F.array_distinct(F.transform(left, lambda t: F.xxhash64(t)))).alias("rest"))
-    return rest.withColumnRenamed("text", "a").join(rest.withColumnRenamed("text", "b"), "rest").where("a < b").select("a", "b").distinct()
+    """Two texts within ``most`` edits share a text that deleting up to ``most`` characters from each leaves.
+
+    There are many times more of these than texts, which the planner doesn't
+    know, so the join is told not to send one side to all tasks.
+    """
+    rest = _after_deletions(texts, most)
+    return rest.withColumnRenamed("text", "a").hint("merge").join(rest.withColumnRenamed("text", "b"), "rest").where("a < b").select("a", "b").distinct()
 
 
 def _candidates_by_pieces(texts: DataFrame, most: int) -> DataFrame:
@@ -41,7 +48,7 @@ def _candidates_by_pieces(texts: DataFrame, most: int) -> DataFrame:
     places = F.flatten(F.transform(F.sequence(size - most, size), lambda length: F.flatten(F.transform(parts, lambda part: F.transform(
         F.filter(moves, lambda m: start(length, part) + m >= 0), lambda m: piece(length, part, m))))))
     sought = texts.select(F.col("text").alias("b"), F.inline(F.array_distinct(places)))
-    return own.join(sought, ["length", "part", "piece"]).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return own.hint("merge").join(sought, ["length", "part", "piece"]).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_texts(texts: DataFrame, most: int = 2) -> DataFrame:

@@ -43,6 +43,13 @@ def test_similar_texts_equal_all_pairs(spark, most):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_what_deletions_leave_is_not_sent_to_all_tasks(spark):
+    """It is many times larger than the texts, so the planner's guess from a few of them must not count."""
+    texts = spark.createDataFrame([("anna",), ("ana",), ("x" * 60,)], "text string")
+    plan = similar.similar_texts(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_duplicate_drivers_equal_all_pairs(spark, odd):
     drivers = silver.current_feed_rows(spark, odd, "drivers", ["driver_name", "date_of_birth"])
     more = spark.createDataFrame([("z1", " ANN Lee", "2000-01-02"), ("z2", "ann leé", "02/01/2000"), ("z3", "Ann Lee ", None), ("z4", " ", None)],
