@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans import silver
+from paddock.session import discard, stored
 
 FIRST_TEST_SEASON = 2015
 FEATURES = ("grid_position", "pit_lane_start", "driver_form", "driver_history", "team_form", "team_history")
@@ -40,19 +41,23 @@ def _prior_form(rows: DataFrame, who: str, first_test_season: int) -> DataFrame:
 
 
 def features_of(results: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> DataFrame:
+    """Label and features of every usable race entry, written once, as fitting and scoring read them several times."""
     rows = results.where(
         F.col("season").isNotNull() & F.col("grid_position").isNotNull() & F.col("points").isNotNull()
     ).select("season", "round", "constructor_id", "driver_id", "grid_position", (F.col("points") > 0).alias("label"))
+    rows = stored(rows)  # read three times below
     out = rows.join(_prior_form(rows, "driver_id", first_test_season), ["driver_id", "season"]).join(
         _prior_form(rows, "constructor_id", first_test_season), ["constructor_id", "season"]
     )
-    return out.withColumns(
+    features = stored(out.withColumns(
         {
             "grid_position": F.col("grid_position").cast("double"),
             "pit_lane_start": (F.col("grid_position") == 0).cast("double"),
             "label": F.col("label").cast("double"),
         }
-    )
+    ))
+    discard(rows)
+    return features
 
 
 def fit_and_score(features: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> DataFrame:
