@@ -6,8 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import form, separation, silver, strength
+from paddock.session import Lakehouse
 from paddock.sources.feeds import read_feed
 
 SERIES = "series string, season int, round int, session string, driverId string"
@@ -90,6 +92,16 @@ def test_strength_with_ties_and_unbeaten_drivers(spark):
     assert strength.strength_of(results.limit(0)).isEmpty()
 
 
+def test_a_round_of_handing_on_moves_no_race(spark):
+    results = spark.createDataFrame([(1, i, d, p) for i in range(9) for p, d in enumerate("abc", 1)], "season int, round int, driver_id string, final_position int")
+    table = Lakehouse.fresh(spark, "places").table("ops", "race_places")
+    strength.write_race_places(results, table)
+    drivers = spark.createDataFrame([("a", None, 1.0), ("b", 9, 1.0), ("c", 9, 1.0)], "driver_id string, lost long, strength double")
+    got = strength.handed_on(spark.table(table), F.broadcast(drivers))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1  # the sums per driver
+    assert {r.driver_id: round(r.got, 9) for r in got.collect()} == {"a": 1.5, "b": 0.5, "c": 0.0}
+
+
 def split_by_trying_all(values, periods) -> list[int]:
     def off(part):
         level = sorted(part)[(len(part) - 1) // 2]
