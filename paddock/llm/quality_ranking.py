@@ -9,7 +9,7 @@ a quantile of the learnt scores.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import held_out, read_table
+from paddock.session import discard, stored
 
 SPACE = re.compile(r"[ \t-\r]+")
 N_FEATURES = 14
@@ -53,33 +54,55 @@ def text_features(text: str | None) -> np.ndarray:
     ])
 
 
-def fit_bradley_terry(features: np.ndarray, good: np.ndarray, pairs: int = 200_000, ridge: float = 1e-4, seed: int = 11) -> np.ndarray:
-    """Weights under which good rows beat poor ones: Newton steps on the pairs' logistic loss."""
-    weights = np.zeros(features.shape[1])
-    win, lose = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(win) or not len(lose):
-        return weights
-    rng = np.random.default_rng(seed)
-    gap = features[rng.choice(win, pairs)] - features[rng.choice(lose, pairs)]
+def comparison_groups(rows: DataFrame, good: int, poor: int, size: int = 1000, fewest: int = 20) -> DataFrame:
+    """(good, poor): features of about ``size`` labelled rows at a time, put one after another.
+
+    Every row (doc_id, good, x) is in a group, dealt by a hash of its id, and is
+    compared with all rows of the other label there.  If a label is so rare that
+    groups would go without it, its rows join several groups.
+    """
+    groups = max(1, (good + poor) // size)
+    copies = min(groups, -(-fewest * groups // max(1, min(good, poor))))
+    rare = F.col("good") == F.lit(good <= poor)
+    dealt = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(rare, copies - 1).otherwise(0))))
+    together = lambda kept: F.flatten(F.transform(F.sort_array(F.collect_list(F.when(kept, F.struct("doc_id", "x")))), lambda r: r["x"]))
+    return dealt.groupBy(F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(groups)).alias("group")).agg(
+        together(F.col("good")).alias("good"), together(~F.col("good")).alias("poor"))
+
+
+def pair_sums(good: np.ndarray, poor: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of pairs of a good and a poor row, and the sums of their loss's slope and curvature, in one vector."""
+    p = 1 / (1 + np.exp(np.clip((good @ weights)[:, None] - poor @ weights, -30, 30)))  # chance that the poor one wins
+    q = p * (1 - p)
+    slope = p.sum(1) @ good - p.sum(0) @ poor
+    mixed = good.T @ q @ poor
+    curvature = (good.T * q.sum(1)) @ good + (poor.T * q.sum(0)) @ poor - mixed - mixed.T
+    return np.concatenate([[p.size], slope, curvature.ravel()])
+
+
+def fit_bradley_terry(groups: DataFrame, ridge: float = 1e-4) -> np.ndarray:
+    """Weights under which good rows beat poor ones: Newton steps on the logistic loss of all pairs within the groups.
+
+    Tasks add up the pairs of their groups; only these sums reach the driver.
+    """
+    weights = np.zeros(N_FEATURES)
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))  # chance that the poor one wins
-        step = np.linalg.solve(
-            (gap * (p * (1 - p))[:, None]).T @ gap / pairs + ridge * np.eye(gap.shape[1]),
-            gap.T @ p / pairs - ridge * weights,
-        )
-        weights += step * min(1, 5 / max(np.abs(step).max(), 1e-12))
+        def add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + N_FEATURES + N_FEATURES ** 2)
+            for batch in batches:
+                for sides in zip(batch["good"], batch["poor"], strict=True):
+                    total += pair_sums(*[side.values.to_numpy().reshape(-1, N_FEATURES) for side in sides], weights)
+            yield pa.RecordBatch.from_pydict({"sums": [total.tolist()]})
+
+        pairs, *sums = np.sum([r.sums for r in groups.mapInArrow(add_up, "sums array<double>").collect()] or [[0.0]], axis=0)
+        if not pairs:
+            break
+        slope, curvature = np.array(sums[:N_FEATURES]) / pairs, np.reshape(sums[N_FEATURES:], (N_FEATURES, N_FEATURES)) / pairs
+        step = np.linalg.solve(curvature + ridge * np.eye(N_FEATURES), slope - ridge * weights)
+        weights = weights + step * min(1, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
             break
-    return weights
-
-
-def labelled_features(labelled: DataFrame, most_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of at most about ``most_rows`` rows of (doc_id, text, quality), picked by hash."""
-    total = labelled.count()
-    share = min(1.0, most_rows / max(total, 1))
-    kept = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    rows = kept.select("quality", features_column(F.col("text")).alias("x"), "doc_id").orderBy("doc_id", "quality").collect()
-    return np.array([r.x for r in rows]).reshape(-1, N_FEATURES), np.array([r.quality == 1 for r in rows], bool)
+    return np.round(weights, 9)  # the order of adding up does not show
 
 
 def features_column(text: Column) -> Column:
@@ -89,19 +112,29 @@ def features_column(text: Column) -> Column:
     return F.arrow_udf(compute, "array<double>")(text)
 
 
-def quality_ranker(labelled: DataFrame, most_rows: int = 20_000, decision: float = 0.7) -> Callable[[Column], Column]:
-    """A column function text -> score between 0 and 1, learnt from (doc_id, text, quality) rows.
+def quality_ranker(labelled: DataFrame, decision: float = 0.7) -> Callable[[Column], Column]:
+    """A column function text -> score between 0 and 1, learnt from all (doc_id, text, quality) rows.
 
-    The model is fitted to a bounded sample of ``most_rows`` labelled rows.
-    The score quantile that equals the sample's share of poor rows becomes
-    ``decision``: documents at or above it count as good.  Without both
-    labels to learn from, every text scores ``decision``.
+    Rows may come with ``x``, the features of their text, instead of the text.
+    The score quantile that equals the labelled rows' share of poor ones becomes
+    ``decision``: documents at or above it count as good.  It is found to one
+    row in 100,000.  Without both labels to learn from, every text scores
+    ``decision``.
     """
-    features, good = labelled_features(labelled, most_rows)
-    weights = fit_bradley_terry(features, good)
-    strengths = features @ weights
-    cut = float(np.quantile(strengths, 1 - good.mean())) if len(good) and not good.all() and good.any() else 0.0
-    spread = float(np.std(strengths)) or 1.0 if len(good) else 1.0
+    features = F.col("x") if "x" in labelled.columns else features_column(F.col("text"))
+    rows = stored(labelled.select("doc_id", (F.col("quality") == 1).alias("good"), features.alias("x")))
+    n_good, n_poor = rows.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    weights, cut, spread = np.zeros(N_FEATURES), 0.0, 1.0
+    if n_good and n_poor:
+        groups = stored(comparison_groups(rows, n_good, n_poor))
+        weights = fit_bradley_terry(groups)
+        discard(groups)
+        strength = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+        # Between the last row that is to count as poor and the first one above.
+        places = [n_poor / (n_good + n_poor), (n_poor + 0.5) / (n_good + n_poor)]
+        around, deviation = rows.select(strength.alias("s")).agg(F.percentile_approx("s", places, 100_000), F.stddev_pop("s")).first()
+        cut, spread = sum(around) / 2, deviation or 1.0
+    discard(rows)
     shift = float(np.log(decision / (1 - decision)))
 
     def score(texts: pa.Array) -> pa.Array:
@@ -115,6 +148,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score and verdict for every document, learnt from three quarters of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where("quality is not null")
-    rank = quality_ranker(docs.join(labels, "doc_id").where(~held_out(F.col("doc_id"), 4)))
+    # Features are far smaller than texts, so they are what meets the labels.
+    measured = docs.where(~held_out(F.col("doc_id"), 4)).select("doc_id", features_column(F.col("text")).alias("x"))
+    rank = quality_ranker(measured.join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), rank(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -290,6 +290,22 @@ def test_quality_ranking_orders_held_out_texts(spark):
     assert 0 <= spark.sql("select string(null) as text").select(rank(F.col("text")).alias("s")).first().s <= 1
 
 
+def test_quality_ranking_compares_every_labelled_row(spark):
+    """Made-up features; one label is so rare that its rows join several groups."""
+    rng = np.random.default_rng(5)
+    made = [(i, i % 100 > 0, rng.normal(i % 100 > 0, 1, quality_ranking.N_FEATURES).tolist()) for i in range(3000)]
+    groups = quality_ranking.comparison_groups(spark.createDataFrame(made, "doc_id long, good boolean, x array<double>"), 2970, 30, size=100).collect()
+    features = lambda side: {tuple(x) for g in groups for x in np.reshape(g[side], (-1, quality_ranking.N_FEATURES))}
+    assert all(g.good and g.poor for g in groups) and len(groups) == 30
+    assert (features("good"), features("poor")) == tuple({tuple(x) for _, good, x in made if good == side} for side in (True, False))
+
+    good, poor, weights = rng.normal(size=(3, 14)), rng.normal(size=(2, 14)), rng.normal(size=14)
+    gaps = [a - b for a in good for b in poor]
+    chances = [1 / (1 + np.exp(g @ weights)) for g in gaps]
+    expected = [[6], sum(p * g for p, g in zip(chances, gaps, strict=True)), sum(p * (1 - p) * np.outer(g, g) for p, g in zip(chances, gaps, strict=True)).ravel()]
+    assert np.allclose(quality_ranking.pair_sums(good, poor, weights), np.concatenate(expected))
+
+
 def test_personal_data():
     trees, limits = personal_data.proposal_judge()
     # Made-up personal data.
