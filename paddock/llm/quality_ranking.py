@@ -130,10 +130,10 @@ def quality_ranker(labelled: DataFrame, decision: float = 0.7) -> Callable[[Colu
         weights = fit_bradley_terry(groups)
         discard(groups)
         strength = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
-        # Between the last row that is to count as poor and the first one above.
-        places = [n_poor / (n_good + n_poor), (n_poor + 0.5) / (n_good + n_poor)]
-        around, deviation = rows.select(strength.alias("s")).agg(F.percentile_approx("s", places, 100_000), F.stddev_pop("s")).first()
-        cut, spread = sum(around) / 2, deviation or 1.0
+        # Between the last row that is to count as poor and the first one above, nearer to that of the rarer label.
+        places = [(n_poor - 0.5) / (n_good + n_poor), (n_poor + 0.5) / (n_good + n_poor)]
+        (last, first), deviation = rows.select(strength.alias("s")).agg(F.percentile_approx("s", places, 100_000), F.stddev_pop("s")).first()
+        cut, spread = last + (first - last) * n_good / (n_good + n_poor), deviation or 1.0
     discard(rows)
     shift = float(np.log(decision / (1 - decision)))
 
