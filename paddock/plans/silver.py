@@ -26,7 +26,7 @@ from paddock.operators.conform import (
     rename_exact,
 )
 from paddock.operators.current import latest_per_key
-from paddock.operators.sinks import upsert, write_table
+from paddock.operators.sinks import in_key_order, upsert, write_table
 from paddock.plans import bronze
 from paddock.plans.entities import AUDIT, ENTITIES, Entity
 from paddock.session import Lakehouse
@@ -64,13 +64,15 @@ def conform(
     """Conform bronze rows of one delivery (columns: delivered fields and lineage, maybe ``batch_id``)."""
     key_filter = entity.key_filter if key_filter is None else key_filter
     dedup = dedup or entity.dedup
+    if key_filter:
+        rows = drop_null_keys(rows, entity.delivered_keys)
     if dedup == "row":
         # Exact copies are equal in every delivered column, dropped ones (url) included.
         rows = drop_exact_copies(rows, [c for c in rows.columns if c != "ingestion_timestamp"])
     df = renamed(entity, rows)
-    if key_filter:
-        df = drop_null_keys(df, entity.keys)
     if dedup == "key":
+        if key_filter and entity.partition_by:
+            df = in_key_order(df, entity.keys, entity.partition_by)
         df = keep_one_per_key(df, entity.keys, prefer=[c for c in ("batch_id",) if c in df.columns])
     df = standardised(entity, df)
     extra = [c for c in ("batch_id",) if c in df.columns]
@@ -97,7 +99,8 @@ def current_rows(entity: Entity, feed: DataFrame, columns: list[str] | None = No
         extra = ["batch_id"]
     delivered = delivered_columns(entity, keep)
     df = renamed(entity, feed.select(*delivered, *extra))
-    df = latest_per_key(df.select(*keep, *extra), entity.keys, version="batch_id")
+    df = df.select(*keep, *extra)
+    df = latest_per_key(df, entity.keys, version="batch_id")
     return standardised(entity, df).select(*keep, *extra)
 
 
@@ -227,7 +230,7 @@ def upsert_rows(lh: Lakehouse, entity: Entity, batch: DataFrame) -> str:
     """Upsert the bronze rows of one batch, conformed, into silver."""
     source = conform(entity, batch, key_filter=True, dedup="key")
     table = lh.table("silver", current_table(entity))
-    upsert(source, table, entity.keys, version="batch_id", partition_by=entity.partition_by)
+    upsert(source, table, entity.keys, version="batch_id", partition_by=entity.partition_by, grouped=True)
     return table
 
 
