@@ -89,13 +89,15 @@ def dq_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_results_of(feed: DataFrame) -> DataFrame:
-    version = F.struct("grid", "laps", "number", "points", "position", "positionText", "status")
-    per_key = feed.where(key_present(SESSION_KEY)).groupBy(*SESSION_KEY).agg(
-        F.count_distinct("batch_id").alias("batch_count"),
-        F.count_distinct(version).alias("version_count"),
-        F.min("batch_id").alias("first_batch"),
-        F.max("batch_id").alias("last_batch"),
-    )
+    version = ["grid", "laps", "number", "points", "position", "positionText", "status"]
+    # Rows meet by key once; both groupings below then work where the rows lie.
+    rows = feed.where(key_present(SESSION_KEY)).select(*SESSION_KEY, "batch_id", *version).repartition(*SESSION_KEY)
+    versions = rows.groupBy(*SESSION_KEY, *version).agg(F.collect_set("batch_id").alias("batches"))
+    per_key = versions.groupBy(*SESSION_KEY).agg(
+        F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"), F.count(F.lit(1)).alias("version_count")
+    ).withColumns({
+        "batch_count": F.size("batches").cast("long"), "first_batch": F.array_min("batches"), "last_batch": F.array_max("batches"),
+    })
     return per_key.where((F.col("batch_count") >= 2) & (F.col("version_count") >= 2)).select(
         *_key_out(), "batch_count", "version_count", "first_batch", "last_batch"
     )

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from paddock.operators.sinks import merged_rows, upsert
+from paddock.plans import quality
 from paddock.session import Lakehouse
 from paddock.sources.schemas import RESULTS
 
@@ -28,6 +29,14 @@ def _results(spark, *rows):
     return spark.createDataFrame(made, f"{names}, {LINEAGE}")
 
 
+def test_conflicts_are_counted_with_one_move(spark):
+    rows = _results(spark, ("a", 1.0, "2025-01"), ("a", 2.0, "2025-03"), ("a", 1.0, "2025-03"), ("a", 1.0, "2025-03"),
+                    ("b", 0.0, "2025-01"), ("b", -0.0, "2025-02"), ("c", 1.0, "2025-01"), ("c", 2.0, "2025-01"))
+    found = quality.conflicting_results_of(rows)
+    assert _plan(found).count("Exchange") == 1
+    assert [tuple(r)[3:] for r in found.collect()] == [("a", 2, 2, "2025-01", "2025-03")]
+
+
 def test_merging_a_delivery_moves_stored_rows_once(spark):
     keys = ["season", "k"]
     stored = spark.createDataFrame([(1999, "a", "old", "2"), (1999, "b", "old", "2"), (2000, "a", "old", "2")], "season int, k string, v string, batch_id string")
