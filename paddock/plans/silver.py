@@ -68,7 +68,8 @@ def conform(
         rows = drop_null_keys(rows, entity.delivered_keys)
     if dedup == "row":
         # Exact copies are equal in every delivered column, dropped ones (url) included.
-        rows = drop_exact_copies(rows, [c for c in rows.columns if c != "ingestion_timestamp"])
+        # Rows meet by key first: a reading task would otherwise hold all its different rows in memory.
+        rows = drop_exact_copies(rows.repartition(*entity.delivered_keys), [c for c in rows.columns if c != "ingestion_timestamp"])
     df = renamed(entity, rows)
     if dedup == "key":
         if key_filter and entity.partition_by:

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from paddock.operators.sinks import merged_rows, upsert
-from paddock.plans import quality
+from paddock.plans import quality, silver
+from paddock.plans.entities import ENTITIES
 from paddock.session import Lakehouse
 from paddock.sources.schemas import RESULTS
 
@@ -37,6 +38,15 @@ def test_conflicts_are_counted_with_one_move(spark):
     assert [tuple(r)[3:] for r in found.collect()] == [("a", 2, 2, "2025-01", "2025-03")]
 
 
+def test_exact_copies_are_removed_after_rows_met_by_key(spark):
+    rows = _results(spark, ("a", 1.0, "2025-01"), ("a", 1.0, "2025-01"), ("a", 2.0, "2025-01"), (None, 1.0, "2025-01"))
+    kept = silver.conform(ENTITIES["results"], rows.withColumn("ingestion_timestamp", F.current_timestamp()))
+    plan = _plan(kept)
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(r.points for r in kept.collect()) == [1.0, 2.0]
+
+
 def test_merging_a_delivery_moves_stored_rows_once(spark):
     keys = ["season", "k"]
     stored = spark.createDataFrame([(1999, "a", "old", "2"), (1999, "b", "old", "2"), (2000, "a", "old", "2")], "season int, k string, v string, batch_id string")
