@@ -101,6 +101,9 @@ def current_rows(entity: Entity, feed: DataFrame, columns: list[str] | None = No
     delivered = delivered_columns(entity, keep)
     df = renamed(entity, feed.select(*delivered, *extra))
     df = df.select(*keep, *extra)
+    if entity.partition_by:
+        # Few of these keys repeat: grouping while reading would hold and sort nearly all rows of a reading task for nothing.
+        df = drop_null_keys(df, entity.keys).repartition(*entity.keys)
     df = latest_per_key(df, entity.keys, version="batch_id")
     return standardised(entity, df).select(*keep, *extra)
 
