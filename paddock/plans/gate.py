@@ -31,16 +31,25 @@ REFERENCES = {
 }
 
 
-def judged(rows: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
+def conflicts(rows: DataFrame) -> DataFrame:
+    """The complete keys that have different values within one delivery."""
+    # 128 bits stand for the values, so the keys are grouped without sorting and moving all values.
+    values = [F.xxhash64(F.lit(part), *VALUES, *[F.col(c).isNull() for c in VALUES]) for part in ("first", "second")]
+    return rows.dropna(subset=KEY).groupBy("batch_id", *KEY).agg(
+        *[f(v).alias(f"{name}_{i}") for i, v in enumerate(values) for name, f in (("least", F.min), ("most", F.max))]
+    ).where("least_0 != most_0 or least_1 != most_1").select("batch_id", *KEY)
+
+
+def judged(rows: DataFrame, references: dict[str, DataFrame], conflicting: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``reasons``: the rules each one breaks, joined by commas, or an empty text.
 
     ``references`` holds, by rule, the rows that may be referred to.  Each rule
     first finds the few keys that break it, from one row per key, and only
     these are joined back; a key with many rows is never shuffled for it.
+    ``conflicting`` are the ``conflicts`` if they are stored already: their
+    size is then known, and few of them travel to the rows instead of meeting them.
     """
-    values = F.struct(*VALUES)
-    broken = {"conflict": (["batch_id", *KEY], rows.dropna(subset=KEY).groupBy("batch_id", *KEY).agg(
-        F.min(values).alias("least"), F.max(values).alias("most")).where("least != most").drop("least", "most"))}
+    broken = {"conflict": (["batch_id", *KEY], conflicts(rows) if conflicting is None else conflicting)}
     for rule, known in references.items():
         on = REFERENCES[rule][1]
         broken[rule] = on, rows.select(*on).dropna().distinct().join(known.select(*on), on, "left_anti")
@@ -53,7 +62,8 @@ def judged(rows: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
 
 def gate(lh: Lakehouse, feeds: dict[str, DataFrame], references: dict[str, DataFrame]) -> str:
     """Send the good rows of both feeds on to silver and the others to a quarantine table, whose name it returns."""
-    checked = {name: stored(judged(rows, references)) for name, rows in feeds.items()}
+    conflicting = {name: stored(conflicts(rows)) for name, rows in feeds.items()}
+    checked = {name: stored(judged(rows, references, conflicting[name])) for name, rows in feeds.items()}
     failing = [
         rows.where("reasons != ''").select(
             F.lit(FEEDS[name]).alias("feed"), "batch_id", "source_file", "season", "round",
@@ -62,7 +72,7 @@ def gate(lh: Lakehouse, feeds: dict[str, DataFrame], references: dict[str, DataF
     quarantine = lh.table("ops", "quarantined_results")
     write_table(failing[0].unionByName(failing[1]), quarantine)
     run_all({name: (lambda name=name: silver.apply_batches(lh, ENTITIES[name], checked[name].where("reasons = ''").drop("reasons"))) for name in FEEDS})
-    for rows in checked.values():
+    for rows in (*checked.values(), *conflicting.values()):
         discard(rows)
     return quarantine
 

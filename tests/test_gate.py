@@ -54,3 +54,8 @@ def test_only_good_rows_reach_silver(spark, sf0001):
         columns = [*entity.keys, "batch_id", "points", "status"]
         stored = spark.table(lh.table("silver", silver.current_table(entity))).select(*columns)
         assert sorted(map(str, stored.collect())) == sorted(map(str, wanted.select(*columns).collect()))
+
+
+def test_conflicts_are_found_without_sorting_all_values(spark, sf0001, capsys):
+    gate.judged(read_feed(spark, sf0001, "result_feed"), {}).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
