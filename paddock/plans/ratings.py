@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.sinks import create_partitioned
 from paddock.plans import silver
-from paddock.session import Lakehouse, ensure_checkpoint_dir
+from paddock.session import Lakehouse, discard, stored
 
 START_RATING = 1500.0
 K_FACTOR = 24.0
@@ -73,7 +73,6 @@ def rate_season(scores: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def ratings_of(lh: Lakehouse, results: DataFrame) -> DataFrame:
     spark = lh.spark
-    ensure_checkpoint_dir(spark)
     table = lh.table("ops", "race_scores")
     create_partitioned(race_scores_of(results), table, "season")
     scores = spark.table(table)
@@ -81,8 +80,9 @@ def ratings_of(lh: Lakehouse, results: DataFrame) -> DataFrame:
     ratings = spark.createDataFrame([], "driver_id string, rating double, races bigint, last_season int")
     for season in seasons:
         # The ratings feed two branches of the next period (scoring and the
-        # merge), so lineage is cut after every period to keep plans flat.
-        ratings = rate_season(scores.where(F.col("season") == season), ratings).checkpoint()
+        # merge), so they are written after every period, which keeps plans flat.
+        before, ratings = ratings, stored(rate_season(scores.where(F.col("season") == season), ratings))
+        discard(before)
     return ratings
 
 
