@@ -59,9 +59,12 @@ def delivered_columns(entity: Entity, columns: list[str]) -> list[str]:
 
 
 def conform(
-    entity: Entity, rows: DataFrame, key_filter: bool | None = None, dedup: str | None = None
+    entity: Entity, rows: DataFrame, key_filter: bool | None = None, dedup: str | None = None, number: int = 0
 ) -> DataFrame:
-    """Conform bronze rows of one delivery (columns: delivered fields and lineage, maybe ``batch_id``)."""
+    """Conform bronze rows of one delivery (columns: delivered fields and lineage, maybe ``batch_id``).
+
+    ``number`` is about how many rows there are (0: unknown), so that each task gets a bounded share.
+    """
     key_filter = entity.key_filter if key_filter is None else key_filter
     dedup = dedup or entity.dedup
     if key_filter:
@@ -73,7 +76,7 @@ def conform(
     df = renamed(entity, rows)
     if dedup == "key":
         if key_filter and entity.partition_by:
-            df = in_key_order(df, entity.keys, entity.partition_by)
+            df = in_key_order(df, entity.keys, entity.partition_by, number)
         df = keep_one_per_key(df, entity.keys, prefer=[c for c in ("batch_id",) if c in df.columns])
     df = standardised(entity, df)
     extra = [c for c in ("batch_id",) if c in df.columns]
@@ -232,7 +235,7 @@ def apply_batch(lh: Lakehouse, entity: Entity, rows: DataFrame, batch_id: str) -
 
 def upsert_rows(lh: Lakehouse, entity: Entity, batch: DataFrame) -> str:
     """Upsert the bronze rows of one batch, conformed, into silver."""
-    source = conform(entity, batch, key_filter=True, dedup="key")
+    source = conform(entity, batch, key_filter=True, dedup="key", number=batch.count())
     table = lh.table("silver", current_table(entity))
     upsert(source, table, entity.keys, version="batch_id", partition_by=entity.partition_by, grouped=True)
     return table
