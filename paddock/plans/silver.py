@@ -27,6 +27,7 @@ from paddock.operators.conform import (
 )
 from paddock.operators.current import latest_per_key
 from paddock.operators.sinks import in_key_order, upsert, write_table
+from paddock.operators.spread import meet_by_key
 from paddock.plans import bronze
 from paddock.plans.entities import AUDIT, ENTITIES, Entity
 from paddock.session import Lakehouse
@@ -72,7 +73,7 @@ def conform(
     if dedup == "row":
         # Exact copies are equal in every delivered column, dropped ones (url) included.
         # Rows meet by key first: a reading task would otherwise hold all its different rows in memory.
-        rows = drop_exact_copies(rows.repartition(*entity.delivered_keys), [c for c in rows.columns if c != "ingestion_timestamp"])
+        rows = drop_exact_copies(meet_by_key(rows, entity.delivered_keys, number), [c for c in rows.columns if c != "ingestion_timestamp"])
     df = renamed(entity, rows)
     if dedup == "key":
         if key_filter and entity.partition_by:
@@ -126,7 +127,7 @@ def load_silver(lh: Lakehouse, entity: Entity, bronze_table: str) -> str:
     spark = lh.spark
     rows = spark.table(bronze_table)
     table = lh.table("silver", entity.name)
-    write_table(conform(entity, rows), table, overwrite_schema=entity.name in ("drivers", "results"))
+    write_table(conform(entity, rows, number=rows.count()), table, overwrite_schema=entity.name in ("drivers", "results"))
     if entity.name == "sprints":
         report_rejected(lh, entity, rows)
     return table

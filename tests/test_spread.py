@@ -34,6 +34,13 @@ def _tasks(df) -> int:
     return df.select(F.spark_partition_id()).distinct().count()
 
 
+def test_exact_copies_are_removed_in_bounded_shares(spark, small_shares):
+    lh = Lakehouse.fresh(spark, "shares")
+    table = silver.load_silver(lh, RESULTS, bronze.load_full(lh, RESULTS, _delivered(spark, 200)))
+    assert spark.table(table).count() == 200
+    assert len(spark.table(table).inputFiles()) > 20
+
+
 def test_upserts_write_bounded_shares(spark, small_shares):
     lh = Lakehouse.fresh(spark, "shares")
     for batch_id in ("2025-01", "2025-02"):
