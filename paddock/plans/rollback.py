@@ -47,7 +47,8 @@ def prepare(lh: Lakehouse, entity: Entity, batch_id: str) -> SilverChange:
 
     delivered = faulty.select(*[F.col(k).alias(d) for k, d in zip(keys, entity.delivered_keys, strict=True)])
     others = spark.table(lh.table("bronze", bronze.batch_table(entity))).where(~from_batch & F.col("season").isin(seasons))
-    earlier = silver.conform(entity, others.join(delivered, list(entity.delivered_keys), "left_semi"), key_filter=True, dedup="key")
+    earlier = silver.conform(
+        entity, others.join(delivered, list(entity.delivered_keys), "left_semi"), key_filter=True, dedup="key", number=faulty.count())
     restored = stored(earlier.join(faulty.select(*keys, "created_timestamp"), keys).withColumn("updated_timestamp", F.current_timestamp()))
     after = stored(before.where(~from_batch).unionByName(restored))
     changes = stored(faulty.select(*keys, *[F.col(c).alias(f"{c}_before") for c in CHANGES]).join(
