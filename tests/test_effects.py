@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from paddock.operators.two_way import _in_buckets, _product
 from paddock.plans import effects, silver
+from paddock.session import Lakehouse
 
 
 def dense(rows) -> dict[str, tuple[int, float]]:
@@ -43,3 +45,20 @@ def test_small_and_empty_fields(spark):
     placed = [r for r in results.collect() if r["final_position"]]
     assert same(effects.driver_effects_of(results).collect(), dense(placed))
     assert effects.driver_effects_of(results.where(F.lit(False))).isEmpty()
+
+
+def test_rounds_leave_the_pairs_where_they_are(spark):
+    """With vectors too large to send to every task, only the vector and the sums are shuffled."""
+    before = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        for c, value in zip(before, ("-1", "200"), strict=True):
+            spark.conf.set(c, value)
+        pairs = spark.range(100).selectExpr("id % 10 AS a", "id % 7 AS b", "1L AS n", "2D AS b_weight")
+        stored = _in_buckets(pairs, "a", Lakehouse.fresh(spark, "pairs").table("ops", "pairs"), 100)
+        sums = _product(stored, spark.range(10).selectExpr("id AS a", "1D AS p_y", "1D AS p_one"))
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 2, plan
+        assert {r.b: r.y for r in sums.collect()} == {b: len(range(b, 100, 7)) / 2 for b in range(7)}
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
